@@ -18,6 +18,7 @@ from marketlake.operators import skills as S
 from marketlake.plans import analyses as A
 from marketlake.plans import gold as G
 from marketlake.plans import lake as L
+from marketlake.plans import model as M
 from marketlake.plans import quality as Q
 from marketlake.plans import silver as SV
 from marketlake.plans import skill_reports as R
@@ -493,3 +494,16 @@ def market_report(spark: SparkSession, data_dir: str, lake_root: str | None = No
         paths[name] = f"{root}/report/{name}"
         L.write_table(df, paths[name])
     return L.table_counts(spark, paths)
+
+
+# Model ---------------------------------------------------------------------
+
+
+def salary_estimate_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the pay model on known salaries and estimate pay for postings without one."""
+    features = M.posting_features(_silver(spark, data_dir, keyed=True), read_table(spark, data_dir, "referentiel"))
+    root = run_folder(spark, "model")
+    L.write_table(features, f"{root}/features")
+    stored = L.read_stored(spark, f"{root}/features")
+    model, _ = M.fit(stored)
+    return M.estimate_unknown(model, stored)
