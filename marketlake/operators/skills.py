@@ -123,7 +123,10 @@ def find_aliases(
     if boundary not in ("word", "lookaround"):
         raise ValueError(f"unknown boundary rule: {boundary}")
     keyed = rows.select(*key_cols, tokens(text).alias("_toks"))
-    exploded = keyed.select(*key_cols, "_toks", F.posexplode("_toks").alias("_pos", "_tok"))
+    # The outer form keeps the optimizer from inferring a "has tokens" filter,
+    # which it would push below a repartition and so tokenise every text twice;
+    # the null token of an empty text never joins.
+    exploded = keyed.select(*key_cols, "_toks", F.posexplode_outer("_toks").alias("_pos", "_tok"))
     side = _sized_for_join(patterns, max_broadcast)
     joined = exploded.join(side, exploded["_tok"] == side["lead"])
     toks = F.col("_toks")
