@@ -460,7 +460,7 @@ def silver_upsert(spark: SparkSession, data_dir: str, lake_root: str | None = No
     root = _lake(spark, "lake", lake_root)
     ref = read_table(spark, data_dir, "referentiel")
     L.build_silver(spark, _postings(spark, data_dir).select(*RECORD_COLUMNS), ref, root)
-    return L.upsert_silver(spark, read_table(spark, data_dir, "flux"), ref, root, "upsert")
+    return L.upsert_silver(spark, read_table(spark, data_dir, "flux"), ref, root, f"{root}/upsert")
 
 
 def market_report(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:

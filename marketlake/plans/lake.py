@@ -136,31 +136,34 @@ def upsert_silver(
     spark: SparkSession,
     flux: DataFrame,
     referentiel: DataFrame,
-    lake_root: str,
-    version: str,
+    base_root: str,
+    out_root: str,
 ) -> DataFrame:
-    """Merge feed postings into the stored silver postings, keeping the latest version per id.
-
-    The merged postings and their skill rows are written as a new version of
-    silver next to the previous one (a table cannot be overwritten while it is
-    read). Skill rows are recomputed only for postings whose kept version
-    changed; the others are copied. Running again on the same input yields the
-    same table.
+    """Merge feed postings into the silver postings stored under ``base_root``.
+
+    Keeps the latest version of each id and writes the merged postings and
+    their skill rows as a new silver version under ``out_root`` (a table
+    cannot be overwritten while it is read; the next merge reads this
+    version). Skill rows are copied for ids whose base held exactly one row,
+    kept unchanged; every other merged posting (replaced, new, or repeated in
+    the base) is tagged again. Merging the same feed again, into the same base
+    or into the merged version, yields the same table.
     """
-    prev = silver_paths(lake_root)
+    prev = silver_paths(base_root)
     old = read_stored(spark, prev[config.SILVER_POSTINGS_TABLE])
     merged = SV.silver_postings(latest_of(versions(old.select(*RECORD_COLUMNS), flux)))
-    out_root = f"{lake_root}/{version}"
     paths = silver_paths(out_root)
     write_table(merged, paths[config.SILVER_POSTINGS_TABLE])
     stored = read_stored(spark, paths[config.SILVER_POSTINGS_TABLE], keyed=True)
-    # A posting is unchanged when the same id kept the same receipt and file.
+    # Skill rows can be copied when the base held this id exactly once, with
+    # the same receipt time and file as the kept version.
     same = ["id_offre", "recu_le", "fichier_source"]
-    changed = stored.join(old.select(*same).distinct(), same, "left_anti")
-    kept_ids = stored.join(changed.select("id_offre"), "id_offre", "left_anti").select("id_offre").distinct()
+    single = old.groupBy("id_offre").agg(
+        F.count(F.lit(1)).alias("_n"), F.first("recu_le").alias("recu_le"), F.first("fichier_source").alias("fichier_source")
+    ).where(F.col("_n") == 1).select(*same)
+    copied_ids = stored.join(single, same, "left_semi").select("id_offre")
+    retag = stored.join(copied_ids, "id_offre", "left_anti")
     old_skills = read_stored(spark, prev[config.SILVER_SKILLS_TABLE])
-    skills = old_skills.join(kept_ids, "id_offre", "left_semi").unionByName(
-        SV.extract_skills(changed, referentiel)
-    )
+    skills = old_skills.join(copied_ids, "id_offre", "left_semi").unionByName(SV.extract_skills(retag, referentiel))
     write_table(skills, paths[config.SILVER_SKILLS_TABLE])
     return read_stored(spark, paths[config.SILVER_POSTINGS_TABLE])
