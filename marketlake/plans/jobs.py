@@ -253,74 +253,92 @@ def gold_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_skills_overall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty skills with the most mentions summed over profiles."""
     return A.top_skills_overall(gold_top_skills(spark, data_dir))
 
 
 def top_skills_by_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-five-ranked skills (ties kept) of the three data profiles."""
     return A.top_skills_by_profile(gold_top_skills(spark, data_dir))
 
 
 def city_remote_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posting volume and remote share of the five main cities."""
     return A.city_remote_share(gold_offers_by_city(spark, data_dir))
 
 
 def city_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tanger against Casablanca per profile, with Tanger's volume as a percentage."""
     return A.city_comparison(gold_offers_by_city(spark, data_dir))
 
 
 def city_geo_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main-city volumes with coordinates from the city dimension, for mapping."""
     return A.city_geo_volume(city_remote_share(spark, data_dir), read_table(spark, data_dir, "villes"))
 
 
 def national_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pay per classified profile with at least ten known salaries."""
     return A.national_salaries(gold_salary_by_profile(spark, data_dir))
 
 
 def salary_by_experience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings and median pay per experience band."""
     return A.salary_by_experience(_silver(spark, data_dir))
 
 
 def experience_salary_corr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of minimum experience and pay per profile."""
     return A.experience_salary_corr(_silver(spark, data_dir))
 
 
 def salary_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares slope and intercept of pay on experience per profile."""
     return A.salary_trend_fit(_silver(spark, data_dir))
 
 
 def top_recruiters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten companies with the most postings and their mean pay."""
     return A.top_recruiters(gold_top_recruiters(spark, data_dir))
 
 
 def local_competitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five companies posting the most data jobs in Tanger."""
     return A.local_competitors(_silver(spark, data_dir))
 
 
 def salary_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every known pay midpoint of five key profiles."""
     return A.salary_distribution(_silver(spark, data_dir))
 
 
 def salary_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot figures (quartiles, whiskers, outliers) of five key profiles' pay."""
     return A.salary_box_stats(salary_distribution(spark, data_dir))
 
 
 def profile_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly posting counts of the data profiles from 2023 on."""
     return A.profile_monthly_trend(gold_monthly_trends(spark, data_dir))
 
 
 def remote_share_by_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remote-friendly postings and their share per profile."""
     return A.remote_share_by_profile(_silver(spark, data_dir))
 
 
 def salary_by_city_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median pay per city and profile with at least five known salaries."""
     return A.salary_by_city_profile(_silver(spark, data_dir))
 
 
 def unmatched_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City spellings absent from the city dimension, with posting counts."""
     return A.unmatched_cities(_postings(spark, data_dir), read_table(spark, data_dir, "villes"))
 
 
 def company_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings and companies per register sector and size."""
     return A.company_enrichment(_postings(spark, data_dir), read_table(spark, data_dir, "entreprises"))
 
 
@@ -328,38 +346,47 @@ def company_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def posting_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data-quality problem counts per board."""
     return Q.posting_quality_report(_postings(spark, data_dir))
 
 
 def latest_posting_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest received version of each posting id."""
     return Q.latest_versions(_postings(spark, data_dir))
 
 
 def exact_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records repeated verbatim, with their copy counts."""
     return Q.exact_duplicate_rows(_postings(spark, data_dir))
 
 
 def cross_source_reposts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings published under several ids, by company, title, city and date."""
     return Q.cross_source_reposts(_postings(spark, data_dir))
 
 
 def repost_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of ids that are the same job (shared fingerprint or long description)."""
     return Q.repost_clusters(_postings(spark, data_dir))
 
 
 def expired_before_publication(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per board, postings that expire before they are published."""
     return Q.expired_before_publication(_postings(spark, data_dir))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per publication month, how late records arrive."""
     return Q.late_arrivals(_postings(spark, data_dir))
 
 
 def unclassified_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most frequent titles left unclassified."""
     return Q.unclassified_titles(_silver(spark, data_dir))
 
 
 def unparsed_salary_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most frequent pay texts that yield no valid salary."""
     return Q.unparsed_salary_texts(_silver(spark, data_dir))
 
 
@@ -376,6 +403,7 @@ def quarantine_invalid_postings(spark: SparkSession, data_dir: str, lake_root: s
 
 
 def feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One typed row per posting of every landable feed delivery."""
     return feeds.scan(read_table(spark, data_dir, "flux"))
 
 
@@ -387,6 +415,7 @@ def feed_quarantine(spark: SparkSession, data_dir: str, lake_root: str | None =
 
 
 def bronze_partition_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's bronze board and month keys."""
     return B.with_partition_keys(_postings(spark, data_dir)).select(
         "id_offre", "fichier_source", "source", "date_publication", "source_key", "month_key"
     )
@@ -410,10 +439,12 @@ def bronze_manifest(
 
 
 def bronze_consolidate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed records and feed postings in one table, matched by field name."""
     return B.consolidate(_postings(spark, data_dir), read_table(spark, data_dir, "flux"))
 
 
 def ingestion_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings landed per board key and in total, with partitions."""
     return B.ingestion_stats(read_table(spark, data_dir, "flux"))
 
 
@@ -433,6 +464,7 @@ def silver_build(spark: SparkSession, data_dir: str, lake_root: str | None = Non
 
 
 def silver_roundtrip(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Write silver postings as Parquet and read them back."""
     root = _lake(spark, "lake", lake_root)
     return L.roundtrip_silver(spark, SV.silver_postings(_postings(spark, data_dir)), f"{root}/silver/offres_clean")
 
@@ -445,6 +477,7 @@ def gold_build(spark: SparkSession, data_dir: str, lake_root: str | None = None)
 
 
 def gold_roundtrip(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Write the five gold tables and return their row counts read back."""
     return gold_build(spark, data_dir, lake_root)
 
 
