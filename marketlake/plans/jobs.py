@@ -22,31 +22,18 @@ from marketlake.plans import model as M
 from marketlake.plans import quality as Q
 from marketlake.plans import silver as SV
 from marketlake.plans import skill_reports as R
-from marketlake.session import run_folder
+from marketlake.session import run_folder, spread_rows
 from marketlake.sources import bronze as B
 from marketlake.sources import feeds
 from marketlake.sources.tables import RECORD_COLUMNS, read_postings, read_table
 
 
-def _spread(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Spread CPU-heavy text work over all cores when the input has fewer splits.
-
-    Large inputs already arrive in many splits and are left as they are; a
-    small input stored in one file is redistributed round-robin.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def _postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_postings(spark, data_dir)
 
 
 def _silver(spark: SparkSession, data_dir: str, keyed: bool = False) -> DataFrame:
-    rows = read_postings(spark, data_dir, keyed=keyed)
-    if keyed:
-        rows = _spread(spark, rows)
-    return SV.clean_postings(rows)
+    return SV.clean_postings(spread_rows(read_postings(spark, data_dir, keyed=keyed)))
 
 
 def _skills(spark: SparkSession, data_dir: str, boundary: str = "word", extra: tuple[str, ...] = (), keep_key: bool = False):
@@ -176,7 +163,7 @@ def extract_skills_lookaround(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_skills_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skills found in each shared document's whole text."""
-    docs = _spread(spark, read_table(spark, data_dir, "documents"))
+    docs = spread_rows(read_table(spark, data_dir, "documents"))
     return R.document_skills(docs, read_table(spark, data_dir, "referentiel"))
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from marketlake import config
 from marketlake.plans import gold as G
 from marketlake.plans import silver as SV
+from marketlake.session import spread_rows
 from marketlake.sources import bronze as B
 from marketlake.sources import feeds
 from marketlake.sources.tables import POSTING_COLUMNS, RECORD_COLUMNS, with_row_key
@@ -63,8 +64,8 @@ def build_silver(spark: SparkSession, records: DataFrame, referentiel: DataFrame
     if records.isEmpty():
         raise ValueError("no posting record to build silver from")
     paths = silver_paths(lake_root)
-    write_table(SV.silver_postings(records), paths[config.SILVER_POSTINGS_TABLE])
-    stored = read_stored(spark, paths[config.SILVER_POSTINGS_TABLE], keyed=True)
+    write_table(SV.silver_postings(spread_rows(records)), paths[config.SILVER_POSTINGS_TABLE])
+    stored = spread_rows(read_stored(spark, paths[config.SILVER_POSTINGS_TABLE], keyed=True))
     write_table(SV.extract_skills(stored, referentiel), paths[config.SILVER_SKILLS_TABLE])
     return read_stored(spark, paths[config.SILVER_POSTINGS_TABLE])
 
@@ -87,7 +88,7 @@ def roundtrip_silver(spark: SparkSession, silver: DataFrame, path: str) -> DataF
 
 def land_existing(spark: SparkSession, records: DataFrame, lake_root: str, run_time: dt.datetime | None = None) -> DataFrame:
     """Land already-received records (the ``offres`` layout) into bronze."""
-    return B.land(spark, B.records_from_rows(records), lake_root, run_time)
+    return B.land(spark, B.records_from_rows(spread_rows(records)), lake_root, run_time)
 
 
 def refresh(
@@ -154,7 +155,7 @@ def upsert_silver(
     merged = SV.silver_postings(latest_of(versions(old.select(*RECORD_COLUMNS), flux)))
     paths = silver_paths(out_root)
     write_table(merged, paths[config.SILVER_POSTINGS_TABLE])
-    stored = read_stored(spark, paths[config.SILVER_POSTINGS_TABLE], keyed=True)
+    stored = spread_rows(read_stored(spark, paths[config.SILVER_POSTINGS_TABLE], keyed=True))
     # Skill rows can be copied when the base held this id exactly once, with
     # the same receipt time and file as the kept version.
     same = ["id_offre", "recu_le", "fichier_source"]

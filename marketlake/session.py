@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for: adaptive execution re-plans joins and
 # coalesces or splits shuffle partitions at run time, and skewed join
@@ -52,3 +52,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder for one run's tables, inside the shared checkpoint folder."""
     return f"{checkpoint_dir(spark)}/marketlake/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Spread CPU-heavy per-row work over all cores when the input has fewer splits.
+
+    Large inputs already arrive in many splits and are returned unchanged; a
+    small input stored as a single file is redistributed round-robin, after
+    column pruning, so only the columns the job reads are moved.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlake.functions import cleaning as C
+from marketlake.session import spread_rows
 from marketlake.sources import feeds
 from marketlake.sources.tables import POSTING_COLUMNS, POSTING_SCHEMA
 
@@ -159,6 +160,7 @@ def land_feeds(
     run_time: dt.datetime | None = None,
 ) -> DataFrame:
     """Land every landable delivery into bronze and list the others in a quarantine table."""
+    flux = spread_rows(flux)
     feeds.quarantine(flux).write.mode("overwrite").parquet(f"{lake_root}/quarantine_flux")
     records = records_from_feeds(flux)
     if records.isEmpty():
