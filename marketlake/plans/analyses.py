@@ -298,3 +298,40 @@ def company_enrichment(postings: DataFrame, register: DataFrame) -> DataFrame:
         F.sum("n").cast("long").alias("nb_offres"),
         F.count_distinct("nom").alias("nb_entreprises"),
     )
+
+
+def language_demand(silver: DataFrame) -> DataFrame:
+    """Per required language: postings asking for it, those with a known salary, and their median pay.
+
+    A posting listing a language twice counts once for it; postings without a
+    language list are left out.
+    """
+    langs = silver.select(
+        F.explode(F.array_distinct(F.filter("langue_requise", lambda x: x.isNotNull()))).alias("langue"),
+        "salaire_connu",
+        "salaire_median_mad",
+    )
+    return langs.groupBy("langue").agg(
+        F.count(F.lit(1)).alias("nb_offres"),
+        F.count_if("salaire_connu").alias("nb_salaires"),
+        F.round(F.median(F.when(F.col("salaire_connu"), F.col("salaire_median_mad"))), 0).alias("salaire_median"),
+    )
+
+
+def contract_type_mix(silver: DataFrame) -> DataFrame:
+    """Per contract type (trimmed, lower-cased): postings, remote share and median pay."""
+    return (
+        silver.select(
+            C.strip_lower(F.col("type_contrat")).alias("type_contrat"),
+            C.is_remote(F.col("teletravail")).alias("remote"),
+            "salaire_connu",
+            "salaire_median_mad",
+        )
+        .groupBy("type_contrat")
+        .agg(
+            F.count(F.lit(1)).alias("nb_offres"),
+            F.count_if("remote").alias("nb_remote"),
+            F.round(F.median(F.when(F.col("salaire_connu"), F.col("salaire_median_mad"))), 0).alias("salaire_median"),
+        )
+        .withColumn("pct_remote", C.exact_pct(F.col("nb_remote"), F.col("nb_offres"), 1))
+    )

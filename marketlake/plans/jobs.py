@@ -329,6 +329,16 @@ def company_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.company_enrichment(_postings(spark, data_dir), read_table(spark, data_dir, "entreprises"))
 
 
+def language_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings and median pay per required language."""
+    return A.language_demand(_silver(spark, data_dir))
+
+
+def contract_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings, remote share and median pay per contract type."""
+    return A.contract_type_mix(_silver(spark, data_dir))
+
+
 # Quality -------------------------------------------------------------------
 
 

@@ -472,7 +472,28 @@ SELECT alias, count(*) AS nb_definitions, list_sort(list(DISTINCT competence)) A
 FROM defs GROUP BY alias HAVING count(*) > 1
 """
 
+LANGUAGE_DEMAND_SQL = f"""
+WITH {SILVER_CTE},
+l AS (SELECT DISTINCT rk, langue, salaire_connu, salaire_median_mad FROM (
+        SELECT row_number() OVER () AS rk, unnest(langue_requise) AS langue, salaire_connu, salaire_median_mad
+        FROM silver) WHERE langue IS NOT NULL)
+SELECT langue, count(*) AS nb_offres, count(*) FILTER (WHERE salaire_connu) AS nb_salaires,
+       round(median(salaire_median_mad) FILTER (WHERE salaire_connu), 0) AS salaire_median
+FROM l GROUP BY langue
+"""
+
+CONTRACT_TYPE_MIX_SQL = f"""
+WITH {SILVER_CTE},
+c AS (SELECT {_NORM % 'type_contrat'} AS type_contrat, count(*) AS n,
+             count(*) FILTER (WHERE {_remote('teletravail')}) AS r,
+             round(median(salaire_median_mad) FILTER (WHERE salaire_connu), 0) AS m
+      FROM silver GROUP BY 1)
+SELECT type_contrat, n AS nb_offres, r AS nb_remote, m AS salaire_median, {_pct('r', 'n', 1)} AS pct_remote FROM c
+"""
+
 ORACLES = {
+    "language_demand": LANGUAGE_DEMAND_SQL,
+    "contract_type_mix": CONTRACT_TYPE_MIX_SQL,
     "classify_titles": CLASSIFY_TITLES_SQL,
     "normalize_salaries": NORMALIZE_SALARIES_SQL,
     "normalize_experience": NORMALIZE_EXPERIENCE_SQL,

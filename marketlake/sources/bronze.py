@@ -96,8 +96,13 @@ def write_bronze(records: DataFrame, bronze_path: str) -> None:
 def read_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
     """Typed records of bronze: the 17 posting fields, fichier_source, recu_le and both keys."""
     df = spark.read.schema(BRONZE_SCHEMA).options(**JSON_OPTIONS).json(bronze_path)
+    # Keys are never null when written, but an empty key is stored as the
+    # default partition and reads back as null: map it back to ''.
     return df.select(
-        *[F.col("offre")[c].alias(c) for c in POSTING_COLUMNS], "fichier_source", "recu_le", *PARTITION_COLS
+        *[F.col("offre")[c].alias(c) for c in POSTING_COLUMNS],
+        "fichier_source",
+        "recu_le",
+        *[F.coalesce(F.col(k), F.lit("")).alias(k) for k in PARTITION_COLS],
     )
 
 
