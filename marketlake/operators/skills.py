@@ -74,7 +74,13 @@ def dictionary_conflicts(referentiel: DataFrame) -> DataFrame:
 
 
 def tokens(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), F.lit(0))
+    """Tokens of a text; never null (a null text has no tokens).
+
+    Being non-nullable also keeps the optimizer from inferring an
+    "is not null" filter on the tokens and pushing it, with the tokenising
+    regex, below a repartition into the scan.
+    """
+    return F.coalesce(F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), F.lit(0)), F.array().cast("array<string>"))
 
 
 def alias_patterns(dictionary: DataFrame) -> DataFrame:
@@ -124,8 +130,8 @@ def find_aliases(
         raise ValueError(f"unknown boundary rule: {boundary}")
     keyed = rows.select(*key_cols, tokens(text).alias("_toks"))
     # The outer form keeps the optimizer from inferring a "has tokens" filter,
-    # which it would push below a repartition and so tokenise every text twice;
-    # the null token of an empty text never joins.
+    # which it would push below a repartition and so tokenise every text
+    # twice; the null token of an empty text never joins.
     exploded = keyed.select(*key_cols, "_toks", F.posexplode_outer("_toks").alias("_pos", "_tok"))
     side = _sized_for_join(patterns, max_broadcast)
     joined = exploded.join(side, exploded["_tok"] == side["lead"])
