@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs of ``marketlake.plans.jobs``.
+"""SQL oracles (DuckDB dialect) for the jobs of ``marketlake.plans.jobs``.
 
 Each constant computes, straight from the input tables registered as views
 under their names (``offres``, ``referentiel``, ``villes``, ``entreprises``,
