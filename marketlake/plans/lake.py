@@ -168,3 +168,12 @@ def upsert_silver(
     skills = old_skills.join(copied_ids, "id_offre", "left_semi").unionByName(SV.extract_skills(retag, referentiel))
     write_table(skills, paths[config.SILVER_SKILLS_TABLE])
     return read_stored(spark, paths[config.SILVER_POSTINGS_TABLE])
+
+
+def register_views(spark: SparkSession, lake_root: str) -> list[str]:
+    """Register stored silver and gold tables as temporary views for ad hoc SQL; returns their names."""
+    names = []
+    for name, path in {**silver_paths(lake_root), **gold_paths(lake_root)}.items():
+        spark.read.parquet(path).createOrReplaceTempView(name)
+        names.append(name)
+    return names
