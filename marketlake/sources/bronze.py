@@ -122,8 +122,10 @@ def manifest(records: DataFrame, run_time: dt.datetime) -> DataFrame:
 
 
 def write_manifest(manifest_df: DataFrame, manifest_path: str) -> None:
+    """Write manifest rows, clustered so that each bronze partition gets one manifest file."""
     (
-        manifest_df.write.mode("overwrite")
+        manifest_df.repartition(*PARTITION_COLS)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITION_COLS)
         .parquet(manifest_path)
