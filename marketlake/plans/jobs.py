@@ -188,6 +188,11 @@ def skill_salary_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.skill_salary_premium(skills, _silver(spark, data_dir))
 
 
+def skill_trend_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per skill and month: distinct postings against the previous month."""
+    return R.skill_trend_growth(_skills(spark, data_dir))
+
+
 def skill_pair_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct postings per pair of skills found together."""
     return R.skill_pair_cooccurrence(_skills(spark, data_dir, keep_key=True))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake import config
 from marketlake.functions import cleaning as C
 from marketlake.operators import skills as S
 from marketlake.plans.silver import detected
@@ -16,7 +17,7 @@ def skill_coverage(skills: DataFrame, postings: DataFrame) -> DataFrame:
     nb_offres = postings.select(F.count(F.lit(1))).scalar()
     return skills.agg(
         F.count(F.lit(1)).alias("nb_lignes_competences"),
-        F.count_distinct(F.when(F.col("competence") != F.lit(S.config.NO_SKILL), F.col("id_offre"))).alias(
+        F.count_distinct(F.when(F.col("competence") != F.lit(config.NO_SKILL), F.col("id_offre"))).alias(
             "nb_offres_avec_competence"
         ),
     ).select("nb_lignes_competences", "nb_offres_avec_competence", nb_offres.alias("nb_offres"))
@@ -42,6 +43,46 @@ def skill_monthly_trend(skills: DataFrame) -> DataFrame:
     )
 
 
+def skill_trend_growth(skills: DataFrame) -> DataFrame:
+    """Per skill and publication month: distinct postings, the previous calendar month's, and the change.
+
+    Months come from the month key of the publication date (first seven
+    characters, unknown months left out). The previous month's count is 0
+    when the skill has no posting then; the percentage change (1 place) is
+    null in that case. Both sides of the month-to-previous-month join are
+    already aggregated, one row per skill and month.
+    """
+    monthly = (
+        detected(skills)
+        .select("competence", "id_offre", C.month_key(F.col("date_pub")).alias("month_key"))
+        .where(F.col("month_key") != F.lit(config.UNKNOWN_MONTH_KEY))
+        .groupBy("competence", "month_key")
+        .agg(F.count_distinct("id_offre").alias("nb_offres"))
+    )
+    prev_key = F.date_format(F.add_months(F.to_date(F.col("month_key"), "yyyy_MM"), -1), "yyyy_MM")
+    previous = monthly.select(
+        "competence", F.col("month_key").alias("_prev"), F.col("nb_offres").alias("nb_offres_mois_precedent")
+    )
+    return (
+        monthly.withColumn("_prev", prev_key)
+        .join(previous, ["competence", "_prev"], "left")
+        .select(
+            "competence",
+            "month_key",
+            "nb_offres",
+            F.coalesce("nb_offres_mois_precedent", F.lit(0)).cast("long").alias("nb_offres_mois_precedent"),
+        )
+        .withColumn("variation", F.col("nb_offres") - F.col("nb_offres_mois_precedent"))
+        .withColumn(
+            "pct_variation",
+            F.when(
+                F.col("nb_offres_mois_precedent") > 0,
+                F.round(F.lit(100.0) * F.col("variation") / F.col("nb_offres_mois_precedent"), 1),
+            ),
+        )
+    )
+
+
 def skill_salary_premium(skills_with_pay: DataFrame, silver: DataFrame, min_rows: int = 10) -> DataFrame:
     """Median pay of postings mentioning each skill against the median of all known salaries.
 
@@ -135,7 +176,7 @@ def approx_distinct_companies_by_month(postings: DataFrame, rsd: float = 0.01) -
     return (
         postings.where(C.is_present("entreprise"))
         .select(mk.alias("month_key"), "entreprise")
-        .where(F.col("month_key") != F.lit(S.config.UNKNOWN_MONTH_KEY))
+        .where(F.col("month_key") != F.lit(config.UNKNOWN_MONTH_KEY))
         .groupBy("month_key")
         .agg(F.approx_count_distinct("entreprise", rsd).cast("double").alias("nb_entreprises_estime"))
     )
