@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake import config
@@ -64,7 +64,16 @@ def build_silver(spark: SparkSession, records: DataFrame, referentiel: DataFrame
     if records.isEmpty():
         raise ValueError("no posting record to build silver from")
     paths = silver_paths(lake_root)
-    write_table(SV.silver_postings(spread_rows(records)), paths[config.SILVER_POSTINGS_TABLE])
+    # Coverage figures are gathered while the table is written, not by another pass.
+    coverage = Observation("silver_coverage")
+    silver = SV.silver_postings(spread_rows(records)).observe(
+        coverage,
+        F.count(F.lit(1)).alias("nb_offres"),
+        F.count_if(F.col("profil_normalise") == F.lit(config.DEFAULT_PROFILE)).alias("nb_autre_it"),
+        F.count_if("salaire_connu").alias("nb_salaire_connu"),
+    )
+    write_table(silver, paths[config.SILVER_POSTINGS_TABLE])
+    write_table(spark.createDataFrame([coverage.get]), f"{lake_root}/silver/run_metrics")
     stored = spread_rows(read_stored(spark, paths[config.SILVER_POSTINGS_TABLE], keyed=True))
     write_table(SV.extract_skills(stored, referentiel), paths[config.SILVER_SKILLS_TABLE])
     return read_stored(spark, paths[config.SILVER_POSTINGS_TABLE])
