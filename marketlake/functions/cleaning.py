@@ -232,11 +232,6 @@ def exact_pct(num: Column | str, den: Column | str, places: int) -> Column:
     return F.when(d > 0, F.round(q, 0) / F.lit(float(scale)))
 
 
-def round_half_away(x: Column | str, places: int = 0) -> Column:
-    """Round a double half away from zero (on its shortest decimal form)."""
-    return F.round(_col(x), places)
-
-
 def decimal_mean(x: Column | str) -> Column:
     """Mean of salary values summed as decimals, rounded to 0 places as a double.
 
