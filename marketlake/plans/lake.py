@@ -186,3 +186,14 @@ def register_views(spark: SparkSession, lake_root: str) -> list[str]:
         spark.read.parquet(path).createOrReplaceTempView(name)
         names.append(name)
     return names
+
+
+def refresh_from_files(spark: SparkSession, feed_folder: str, dictionary_path: str, lake_root: str) -> DataFrame:
+    """Land the JSON feed files under ``feed_folder`` and rebuild silver and gold in ``lake_root``.
+
+    The dictionary is the JSON skill dictionary file. Fails when no feed
+    posting lands or bronze is empty. Returns one row per written table.
+    """
+    from marketlake.sources.files import read_feed_files, read_skill_dictionary
+
+    return refresh(spark, read_feed_files(spark, feed_folder), read_skill_dictionary(spark, dictionary_path), lake_root)
