@@ -196,3 +196,87 @@ def refresh_from_files(spark: SparkSession, feed_folder: str, dictionary_path: s
     posting lands or bronze is empty. Returns one row per written table.
     """
     return refresh(spark, read_feed_files(spark, feed_folder), read_skill_dictionary(spark, dictionary_path), lake_root)
+
+
+def partitioned_silver_paths(lake_root: str) -> dict[str, str]:
+    return {
+        config.SILVER_POSTINGS_TABLE: f"{lake_root}/silver_by_month/{config.SILVER_POSTINGS_TABLE}",
+        config.SILVER_SKILLS_TABLE: f"{lake_root}/silver_by_month/{config.SILVER_SKILLS_TABLE}",
+    }
+
+
+def _write_partitions(df: DataFrame, path: str) -> None:
+    """Replace the board/month partitions present in ``df``; few files per partition, large months split."""
+    (
+        df.hint("rebalance", *B.PARTITION_COLS)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("compression", "snappy")
+        .partitionBy(*B.PARTITION_COLS)
+        .parquet(path)
+    )
+
+
+# A refresh names the partitions it rewrites in a partition filter when they
+# are at most this many (boards x months); beyond that a semi-join is used.
+MAX_LISTED_PARTITIONS = 10_000
+
+
+def _only_partitions(df: DataFrame, touched: DataFrame | None) -> DataFrame:
+    """Rows of ``df`` in the touched (source_key, month_key) partitions.
+
+    The touched keys are listed into a filter on the partition columns, which
+    Spark applies while listing folders, so untouched partitions are never
+    read. Their number is bounded by boards x months; above a checked bound
+    the rows are selected by a semi-join instead.
+    """
+    if touched is None:
+        return df
+    keys = touched.select(*B.PARTITION_COLS).distinct()
+    listed = keys.limit(MAX_LISTED_PARTITIONS + 1).collect()
+    if len(listed) > MAX_LISTED_PARTITIONS:
+        return df.join(keys, list(B.PARTITION_COLS), "left_semi")
+    names = [f"{r.source_key}/{r.month_key}" for r in listed]
+    return df.where(F.concat_ws("/", *B.PARTITION_COLS).isin(names))
+
+
+def rebuild_silver_partitions(
+    spark: SparkSession, referentiel: DataFrame, lake_root: str, touched: DataFrame | None = None
+) -> None:
+    """Re-derive silver postings and skills for the given bronze partitions (all when ``touched`` is None).
+
+    Silver is stored by board and month like bronze, and only the partitions
+    in ``touched`` (source_key, month_key) are read and rewritten, so a
+    refresh costs what the feed touched, not the whole history.
+    """
+    paths = partitioned_silver_paths(lake_root)
+    keys = list(B.PARTITION_COLS)
+    bronze = _only_partitions(B.read_bronze(spark, f"{lake_root}/bronze"), touched)
+    silver = SV.clean_postings(bronze.select(*RECORD_COLUMNS, *keys)).select(*SV.SILVER_COLUMNS, *keys)
+    _write_partitions(silver, paths[config.SILVER_POSTINGS_TABLE])
+    stored = _only_partitions(read_stored(spark, paths[config.SILVER_POSTINGS_TABLE], keyed=True), touched)
+    skills = SV.extract_skills(spread_rows(stored), referentiel, extra=tuple(keys))
+    _write_partitions(skills, paths[config.SILVER_SKILLS_TABLE])
+
+
+def refresh_incremental(
+    spark: SparkSession,
+    flux: DataFrame,
+    referentiel: DataFrame,
+    lake_root: str,
+    run_time: dt.datetime | None = None,
+) -> DataFrame:
+    """Land the feed, re-derive silver for the touched partitions only, and rebuild gold.
+
+    Gives the same silver and gold contents as ``refresh`` (which rebuilds
+    silver from all of bronze); silver is kept partitioned by board and month.
+    """
+    touched = B.land_feeds(spark, flux, lake_root, run_time)
+    rebuild_silver_partitions(spark, referentiel, lake_root, touched)
+    paths = partitioned_silver_paths(lake_root)
+    silver = read_stored(spark, paths[config.SILVER_POSTINGS_TABLE]).select(*SV.SILVER_COLUMNS)
+    skills = read_stored(spark, paths[config.SILVER_SKILLS_TABLE]).select(*SV.SKILL_COLUMNS)
+    gold = gold_paths(lake_root)
+    for name, df in G.build_all(silver, skills).items():
+        write_table(df, gold[name])
+    return table_counts(spark, {**paths, **gold})
