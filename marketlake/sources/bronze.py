@@ -1,6 +1,6 @@
 """Bronze layer: raw posting records as JSON Lines, partitioned by board and month.
 
-Layout: ``<bronze>/source_key=<board>/month_key=<YYYY_MM>/part-*.txt``. Each
+Layout: ``<bronze>/source_key=<board>/month_key=<YYYY_MM>/part-*.txt.snappy``. Each
 line is one record ``{"fichier_source": ..., "recu_le": ..., "offre": {...}}``
 where ``offre`` is the posting exactly as delivered, unknown keys included.
 A run replaces only the partitions it writes (dynamic partition overwrite),
@@ -36,6 +36,9 @@ BRONZE_SCHEMA = T.StructType(
     ]
 )
 PARTITION_COLS = ("source_key", "month_key")
+# Bronze text files are compressed; Snappy cuts JSON Lines about 4x and makes
+# writing and reading faster than plain text.
+BRONZE_COMPRESSION = "snappy"
 
 
 def partition_keys(source: Column, date_publication: Column) -> dict[str, Column]:
@@ -88,6 +91,7 @@ def write_bronze(records: DataFrame, bronze_path: str) -> None:
         .hint("rebalance", *PARTITION_COLS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("compression", BRONZE_COMPRESSION)
         .partitionBy(*PARTITION_COLS)
         .text(bronze_path)
     )
