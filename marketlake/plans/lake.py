@@ -236,8 +236,8 @@ def _only_partitions(df: DataFrame, touched: DataFrame | None) -> DataFrame:
     listed = keys.limit(MAX_LISTED_PARTITIONS + 1).collect()
     if len(listed) > MAX_LISTED_PARTITIONS:
         return df.join(keys, list(B.PARTITION_COLS), "left_semi")
-    names = [f"{r.source_key}/{r.month_key}" for r in listed]
-    return df.where(F.concat_ws("/", *B.PARTITION_COLS).isin(names))
+    wanted = [F.struct(*[F.lit(r[k]).alias(k) for k in B.PARTITION_COLS]) for r in listed]
+    return df.where(F.struct(*[F.col(k) for k in B.PARTITION_COLS]).isin(*wanted))
 
 
 def rebuild_silver_partitions(
