@@ -490,6 +490,15 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str, lake_root: str | None
     return L.refresh(spark, read_table(spark, data_dir, "flux"), read_table(spark, data_dir, "referentiel"), root)
 
 
+def incremental_refresh(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Like end_to_end_refresh, but silver is kept by board and month and only touched partitions are redone."""
+    root = _lake(spark, "lake", lake_root)
+    ref = read_table(spark, data_dir, "referentiel")
+    L.land_existing(spark, _postings(spark, data_dir), root)
+    L.rebuild_silver_partitions(spark, ref, root)
+    return L.refresh_incremental(spark, read_table(spark, data_dir, "flux"), ref, root)
+
+
 def silver_upsert(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Silver from the landed records, then merge the feed's postings by id (latest version wins)."""
     root = _lake(spark, "lake", lake_root)
