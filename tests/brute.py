@@ -95,3 +95,14 @@ def profile(title, rules):
         if src is not None and any(re.search(p, src) for p in patterns):
             out = name
     return out
+
+
+def month_key(text):
+    m = re.fullmatch(r"([0-9]{4})-([0-9]{1,2})", (text or "")[:7])
+    if text is None or not m or not 1 <= int(m.group(2)) <= 12:
+        return "date_inconnue"
+    return f"{m.group(1)}_{int(m.group(2)):02d}"
+
+
+def city(text):
+    return None if text is None else text[:1].upper() + text[1:].lower()
