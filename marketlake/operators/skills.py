@@ -203,7 +203,9 @@ def tag_rows(
         .groupBy(*key_cols)
         .agg(
             *[F.first(c, ignorenulls=True).alias(c) for c in context_cols],
-            F.array_sort(F.collect_list("_m")).alias("_ms"),
+            # A set: repeated occurrences of one alias collapse inside each task,
+            # before the shuffle.
+            F.array_sort(F.collect_set("_m")).alias("_ms"),
         )
     )
     # Sorted by skill then longest alias first: keep the first entry of each skill.
