@@ -491,7 +491,73 @@ c AS (SELECT {_NORM % 'type_contrat'} AS type_contrat, count(*) AS n,
 SELECT type_contrat, n AS nb_offres, r AS nb_remote, m AS salaire_median, {_pct('r', 'n', 1)} AS pct_remote FROM c
 """
 
+
+# Feed deliveries: status of each file, then one row per element of its offres array.
+FEED_CTE = """
+deliveries AS (
+  SELECT fichier, recu_le, contenu,
+    CASE WHEN NOT json_valid(contenu) THEN 'json_invalide'
+         WHEN json_type(contenu) <> 'OBJECT' THEN 'json_invalide'
+         WHEN coalesce(json_type(contenu, '$.offres'), '') <> 'ARRAY' THEN 'offres_absent' END AS raison
+  FROM flux),
+elements AS (
+  SELECT fichier, recu_le, contenu, unnest(range(CAST(json_array_length(contenu, '$.offres') AS BIGINT))) AS i
+  FROM deliveries WHERE raison IS NULL),
+postings AS (
+  SELECT fichier, recu_le, CAST(i AS BIGINT) AS position, json_extract(contenu, '$.offres[' || i || ']') AS o
+  FROM elements)
+"""
+
+
+def _feed_text(field: str) -> str:
+    return f"CASE WHEN json_type(o, '$.{field}') = 'VARCHAR' THEN json_extract_string(o, '$.{field}') END AS {field}"
+
+
+_FEED_FIELDS = ",\n  ".join(
+    [_feed_text(f) for f in ("id_offre", "source", "titre_poste", "description", "competences_brut", "entreprise",
+                             "ville", "type_contrat", "experience_requise", "salaire_brut", "niveau_etudes",
+                             "secteur", "date_publication", "date_expiration")]
+    + [
+        "CASE WHEN json_type(o, '$.nb_postes') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(json_extract_string(o, '$.nb_postes') AS BIGINT) END AS nb_postes",
+        _feed_text("teletravail"),
+        "CASE WHEN json_type(o, '$.langue_requise') = 'ARRAY' AND coalesce(list_bool_and(list_transform("
+        "json_extract(o, '$.langue_requise[*]'), lambda e: json_type(e) IN ('VARCHAR', 'NULL'))), true) "
+        "THEN CAST(json_extract_string(o, '$.langue_requise[*]') AS VARCHAR[]) END AS langue_requise",
+    ]
+)
+
+FEED_QUARANTINE_SQL = f"WITH {FEED_CTE} SELECT fichier, recu_le, raison FROM deliveries WHERE raison IS NOT NULL"
+
+FEED_SCAN_SQL = f"""
+WITH {FEED_CTE}
+SELECT fichier, position, recu_le,
+  {_FEED_FIELDS}
+FROM postings
+"""
+
+INGESTION_STATS_SQL = f"""
+WITH {FEED_CTE}, scanned AS ({FEED_SCAN_SQL.replace("WITH " + FEED_CTE, "", 1)}),
+k AS (SELECT {_source_key('source')} AS source_key, {_month_key('date_publication')} AS month_key FROM scanned)
+SELECT source_key, count(*) AS nb_offres, count(DISTINCT month_key) AS nb_partitions FROM k GROUP BY source_key
+UNION ALL
+SELECT NULL, count(*), count(DISTINCT (source_key, month_key)) FROM k
+"""
+
+BRONZE_CONSOLIDATE_SQL = f"""
+WITH {FEED_CTE}, scanned AS ({FEED_SCAN_SQL.replace("WITH " + FEED_CTE, "", 1)})
+SELECT {_ALL} FROM offres
+UNION ALL
+SELECT id_offre, source, titre_poste, description, competences_brut, entreprise, ville, type_contrat,
+       experience_requise, salaire_brut, niveau_etudes, secteur, date_publication, date_expiration, nb_postes,
+       teletravail, langue_requise, fichier AS fichier_source, recu_le
+FROM scanned
+"""
+
 ORACLES = {
+    "bronze_consolidate": BRONZE_CONSOLIDATE_SQL,
+    "feed_quarantine": FEED_QUARANTINE_SQL,
+    "feed_scan": FEED_SCAN_SQL,
+    "ingestion_stats": INGESTION_STATS_SQL,
     "language_demand": LANGUAGE_DEMAND_SQL,
     "contract_type_mix": CONTRACT_TYPE_MIX_SQL,
     "classify_titles": CLASSIFY_TITLES_SQL,
