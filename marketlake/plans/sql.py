@@ -553,7 +553,58 @@ SELECT id_offre, source, titre_poste, description, competences_brut, entreprise,
 FROM scanned
 """
 
+BRONZE_INGEST_SQL = f"""
+WITH {FEED_CTE}, scanned AS ({FEED_SCAN_SQL.replace("WITH " + FEED_CTE, "", 1)})
+SELECT {_source_key('source')} AS source_key, {_month_key('date_publication')} AS month_key, count(*) AS nb_offres
+FROM scanned GROUP BY 1, 2
+"""
+
+BRONZE_ROUNDTRIP_SQL = f"""
+SELECT {_ALL}, {_source_key('source')} AS source_key, {_month_key('date_publication')} AS month_key FROM offres
+"""
+
+_SILVER_COLUMNS = (
+    _ALL + ", profil_normalise, profil_source, salaire_min_mad, salaire_max_mad, salaire_connu, salaire_median_mad,"
+    " experience_min_ans, experience_max_ans"
+)
+
+SILVER_BUILD_SQL = f"WITH {SILVER_CTE} SELECT {_SILVER_COLUMNS} FROM silver"
+
+STREAM_MONTHLY_TRENDS_SQL = f"""
+WITH {SILVER_CTE},
+d AS (SELECT strftime(p, '%Y-%m') AS mois_publication, profil_normalise AS profil,
+             CAST(recu_le AS DATE) > last_day(p) + 30 AS late
+      FROM (SELECT *, {_iso_date('date_publication')} AS p FROM silver) WHERE p IS NOT NULL)
+SELECT mois_publication, profil, count(*) FILTER (WHERE NOT late) AS nb_offres,
+       count(*) FILTER (WHERE late) AS nb_tardives
+FROM d GROUP BY 1, 2
+"""
+
+SILVER_UPSERT_SQL = f"""
+WITH {FEED_CTE}, scanned AS ({FEED_SCAN_SQL.replace("WITH " + FEED_CTE, "", 1)}),
+versions AS (
+  SELECT {_ALL}, CAST(-1 AS BIGINT) AS position FROM offres
+  UNION ALL
+  SELECT id_offre, source, titre_poste, description, competences_brut, entreprise, ville, type_contrat,
+         experience_requise, salaire_brut, niveau_etudes, secteur, date_publication, date_expiration, nb_postes,
+         teletravail, langue_requise, fichier AS fichier_source, recu_le, position
+  FROM scanned),
+latest AS (
+  SELECT {_ALL} FROM versions WHERE id_offre IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id_offre ORDER BY recu_le DESC, fichier_source DESC, position DESC) = 1),
+{SILVER_CTE.replace("FROM offres", "FROM latest", 1).lstrip()}
+SELECT {_SILVER_COLUMNS} FROM silver
+"""
+
 ORACLES = {
+    "bronze_ingest": BRONZE_INGEST_SQL,
+    "stream_bronze_ingest": BRONZE_INGEST_SQL,
+    "bronze_ingest_rerun": BRONZE_INGEST_SQL,
+    "bronze_roundtrip": BRONZE_ROUNDTRIP_SQL,
+    "silver_build": SILVER_BUILD_SQL,
+    "silver_roundtrip": SILVER_BUILD_SQL,
+    "stream_monthly_trends": STREAM_MONTHLY_TRENDS_SQL,
+    "silver_upsert": SILVER_UPSERT_SQL,
     "bronze_consolidate": BRONZE_CONSOLIDATE_SQL,
     "feed_quarantine": FEED_QUARANTINE_SQL,
     "feed_scan": FEED_SCAN_SQL,
