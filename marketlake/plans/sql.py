@@ -596,7 +596,24 @@ latest AS (
 SELECT {_SILVER_COLUMNS} FROM silver
 """
 
+REPOST_CLUSTERS_SQL = f"""
+WITH RECURSIVE {_FP.strip()},
+members AS (
+  SELECT DISTINCT g, id_offre FROM (
+    SELECT 'f' || entreprise_norm || chr(1) || titre_norm || chr(1) || ville_norm || chr(1) || date_publication AS g,
+           id_offre FROM fpk
+    UNION ALL
+    SELECT 'd' || description AS g, id_offre FROM offres WHERE description IS NOT NULL AND length(description) >= 200)),
+edges AS (SELECT DISTINCT a.id_offre AS s, b.id_offre AS t FROM members a JOIN members b
+          ON a.g = b.g AND a.id_offre <> b.id_offre),
+reach(n, m) AS (SELECT s, s FROM edges UNION SELECT r.n, e.t FROM reach r JOIN edges e ON r.m = e.s),
+comp AS (SELECT n AS id_offre, min(m) AS cluster_id FROM reach GROUP BY n),
+sizes AS (SELECT cluster_id, count(*) AS taille_cluster FROM comp GROUP BY cluster_id)
+SELECT id_offre, cluster_id, taille_cluster FROM comp JOIN sizes USING (cluster_id)
+"""
+
 ORACLES = {
+    "repost_clusters": REPOST_CLUSTERS_SQL,
     "bronze_ingest": BRONZE_INGEST_SQL,
     "stream_bronze_ingest": BRONZE_INGEST_SQL,
     "bronze_ingest_rerun": BRONZE_INGEST_SQL,
