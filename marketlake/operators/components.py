@@ -31,7 +31,7 @@ def star_edges(members: DataFrame, group_col: str, node_col: str) -> DataFrame:
     ).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, label) for every node of ``edges`` (src, dst); label = smallest node of its component."""
     spark = edges.sparkSession
     checkpoint_dir(spark)
@@ -42,7 +42,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         .checkpoint()
     )
     labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offers = (
             both.join(labels.withColumnRenamed("node", "dst"), "dst")
             .groupBy(F.col("src").alias("node"))
@@ -62,5 +62,4 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         )
         labels = jumped
         if changed.isEmpty():
-            break
-    return labels
+            return labels
