@@ -7,10 +7,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import bpe, simhash, toxicity
+from marketlake.llm import bpe, mixing, quality, secret_scan, sharding, simhash, syncmers, topk, toxicity, urlfilter
+from marketlake.llm.tables import with_next
+
+MIX_WEIGHTS = (5, 2, 1)  # of the sources in code point order, repeating
+MIX_SHARE, MIX_CAP = 1.5, 2
+SHARDS = 40
+TOP = 10
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+SHARD_ROW_BYTES = 16  # that a row takes beside its text
 
 SIMHASH_WORDS, SIMHASH_BITS = 3, 2
 TOKENIZER = "byte_bpe_50k.json"
@@ -55,3 +63,91 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document by fingerprints of three-word shingles."""
     found = simhash.near_duplicates(_table(spark, folder, "documents"), SIMHASH_WORDS, SIMHASH_BITS)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a weighted mix of the sources takes from every document."""
+    sized = _table(spark, folder, "documents").select("doc_id", "source", mixing.count_words(F.col("text")).alias("size"))
+    mixed = mixing.mix(sized, mix_weight, MIX_SHARE, MIX_CAP)
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
+
+
+def mix_weight(rank: Column) -> Column:
+    """Weight of the source at a position from 0."""
+    return F.element_at(F.array(*map(F.lit, MIX_WEIGHTS)), (rank % len(MIX_WEIGHTS) + 1).cast("int"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """A shard for every document: near equal bytes, equal texts together."""
+    text = F.coalesce("text", F.lit(""))
+    rows = _table(spark, folder, "documents").select(
+        "doc_id",
+        (F.octet_length(text) + SHARD_ROW_BYTES).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.xxhash64(text).alias("text_hash"),
+    )
+    placed = sharding.assign(rows, F.col("text_hash"), F.col("size"), SHARDS, ["text_hash", "doc_id"])
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by rules, and by the links of its host where no rule fits."""
+    found = urlfilter.judge(_table(spark, folder, "pages"), URL_RULES)
+    return found.select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten largest inner products of one vector in a hundred with all others, on a grid of 1/1024."""
+    table = _table(spark, folder, "embeddings").where(topk.valid(F.col("embedding")))
+    grid = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024))
+    rows = table.select("vec_id", grid.alias("vector"))
+    return topk.search(rows, F.col("vec_id") % 100 == 0, TOP)
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document, and of an edit whose second half comes from the next document."""
+    rows = _table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows = rows.withColumn("fingerprint", syncmers.fingerprints(F.col("text")))
+    pairs = with_next(rows, "doc_id", ["text", "fingerprint"])
+    size = F.char_length("text")
+    half = F.floor(size / 2).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), size - half), F.substring("next_text", F.lit(1), half))
+    made = pairs.select(
+        "doc_id", size.cast("long").alias("n_chars"), "fingerprint", "next_fingerprint", edited.alias("edited")
+    ).withColumn("edited_fingerprint", syncmers.fingerprints(F.col("edited")))
+    return made.select(
+        "doc_id",
+        "n_chars",
+        F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        "fingerprint",
+        "edited_fingerprint",
+        syncmers.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+        syncmers.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
+    )
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts of the known kinds, and all spans."""
+    found = secret_scan.find(_table(spark, folder, "documents"))
+    named = lambda spans: F.array_join(
+        F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ","
+    )
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    known = F.filter("spans", lambda s: s["kind"] != "random")
+    return found.select(
+        "doc_id",
+        *map(count, secret_scan.KINDS[:3]),
+        F.sha2(named(known).cast("binary"), 256).alias("base_sha256"),
+        named(F.col("spans")).alias("spans"),
+    )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document; one in five labelled ids is held out of training."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text", "source", "lang")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
+    model = quality.fit(documents, _table(spark, folder, "labels").where(~held_out))
+    scored = quality.score(documents, model)
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("quality").alias("score"), (F.col("quality") >= 0.5).cast("int").alias("keep"))

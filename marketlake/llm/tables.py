@@ -36,3 +36,35 @@ def number_rows(table: DataFrame, order: list[Column | str], name: str = "positi
     before = F.coalesce(F.sum("count").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     starts = ranges.select("_range", before.alias("_before"))
     return placed.join(F.broadcast(starts), "_range").withColumn(name, low + F.col("_before")).drop("_range", "_at", "_before")
+
+
+def with_next(table: DataFrame, key: str, columns: list[str], prefix: str = "next_") -> DataFrame:
+    """Each row with ``columns`` of the row of the next larger ``key``; the last row gets those of the first.
+
+    Rows are dealt out once, by ranges of the key. The first row of a range is
+    also sent to the range before, so no row has to look beyond its own. Keys
+    are unique numbers; a lone row is its own next, and rows without a key are
+    left out.
+    """
+    spark = table.sparkSession
+    table = table.where(F.col(key).isNotNull())
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2)
+    shares = [i / parts for i in range(1, parts)]
+    bounds = table.select(F.percentile_approx(key, F.array(*map(F.lit, shares)), F.lit(20 * parts)).alias("b")).first().b
+    bounds = sorted(set(bounds or []))
+    part = F.size(F.filter(F.array(*map(F.lit, bounds)), lambda b: b <= F.col(key))) if bounds else F.lit(0)
+    placed = table.withColumn("_part", part)
+    # One key for each range: as many as the shuffle has partitions.
+    firsts = {r._part: r.first for r in placed.groupBy("_part").agg(F.min(key).alias("first")).collect()}
+    if not firsts:
+        return table.withColumns({prefix + c: F.col(c) for c in columns})
+    order = sorted(firsts)
+    before = {firsts[p]: order[i - 1] for i, p in enumerate(order)}
+    pairs = F.create_map(*(F.lit(x) for pair in before.items() for x in pair))
+    ends = F.struct(pairs[F.col(key)].alias("part"), F.lit(True).alias("guest"))
+    own = F.struct(F.col("_part").alias("part"), F.lit(False).alias("guest"))
+    is_first = F.col(key).isin(list(before))
+    sent = placed.withColumn("_to", F.explode(F.when(is_first, F.array(own, ends)).otherwise(F.array(own))))
+    within = Window.partitionBy("_to.part").orderBy("_to.guest", key)
+    found = sent.select("*", *(F.lead(c).over(within).alias(prefix + c) for c in columns))
+    return found.where("not _to.guest").drop("_to", "_part")
