@@ -104,7 +104,7 @@ def mix(documents: DataFrame, weigh, share: float = 1.5, cap: int = 2) -> DataFr
     single task: its rows are spread by size and a hash of the id.
     """
     rows = number_rows(
-        documents.select("doc_id", "source", "size"),
+        keep(documents.select("doc_id", "source", "size"), "mix-sized"),
         [F.col("source").asc_nulls_last(), F.col("size").desc(), F.xxhash64("doc_id"), F.col("doc_id")],
     )
     rows = keep(rows, "mix-rows")
