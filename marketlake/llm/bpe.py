@@ -25,6 +25,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.llm.tables import small_batches
+
 # The word pattern of byte-level tokenizers: contractions, then letters, digits
 # or other signs with the space before them, then white space.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -36,7 +38,7 @@ _PLAIN_WORDS = re.compile(
 )
 _NOT_PLAIN = re.compile("[^\n -~¡-©«-±´¶-¸»¿-ƺ‐-‧]")
 _APART = "\u0100"
-MAX_WORDS = 400_000  # words that a worker remembers
+MAX_WORDS = 150_000  # words that a worker remembers, and pairs of tokens
 GROUP = 500_000  # characters encoded together
 
 
@@ -177,7 +179,7 @@ class Codec:
         split = [list(self._pieces(t)) if t else [] for t in texts]
         if len(self._known) > MAX_WORDS:
             self._known.clear()
-        if len(self._pairs) > 2 * MAX_WORDS:
+        if len(self._pairs) > MAX_WORDS:
             self._pairs.clear()
         new = set(chain.from_iterable(split)).difference(self._known)
         self._known.update({i: array("i", [i]).tobytes() for i in new if isinstance(i, int)})
@@ -192,6 +194,7 @@ class Codec:
 
 def read_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     """Send the tokenizer file (a few megabytes) to every executor."""
+    small_batches(spark)
     with open(path, encoding="utf-8") as f:
         return spark.sparkContext.broadcast(f.read())
 
@@ -221,6 +224,11 @@ def _groups(texts: pa.Array) -> Iterator[list[str | None]]:
         yield group
 
 
+def _lists(rows: list[np.ndarray]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *rows])))
+
+
 def encode(text: Column, spec: Broadcast) -> Column:
     """Array of token ids of a text column; null and empty texts give an empty array."""
 
@@ -228,13 +236,25 @@ def encode(text: Column, spec: Broadcast) -> Column:
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = codec(spec)
         for texts in batches:
-            rows = [r for group in _groups(texts) for r in own.encode(group)]
-            ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *rows])))
+            yield _lists([r for group in _groups(texts) for r in own.encode(group)])
 
     return ids(text)
 
 
+def round_trip(text: Column, spec: Broadcast) -> Column:
+    """Struct of a text's token ids and the text decoded from them, made in one pass."""
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        own = codec(spec)
+        for texts in batches:
+            rows = [r for group in _groups(texts) for r in own.encode(group)]
+            decoded = pa.array([own.decode(r) for r in rows], pa.string())
+            yield pa.StructArray.from_arrays([_lists(rows), decoded], ["ids", "decoded"])
+
+    return both(text)
+
+
 def decode(ids: Column, spec: Broadcast) -> Column:
     """Text of a column of token id arrays; null gives null."""
 

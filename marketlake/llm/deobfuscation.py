@@ -45,7 +45,7 @@ def symbol(char: str) -> int:
     return int(_LOW[code]) if code < 256 else (_OTHER if char.isalpha() else 0)
 
 
-def trigram_counts(texts, chunk: int = 1 << 20) -> np.ndarray:
+def trigram_counts(texts, chunk: int = 1 << 19) -> np.ndarray:
     """Counts of the texts' letter trigrams, as a flat table of ``SYMBOLS`` cubed cells.
 
     Texts are counted in groups of about ``chunk`` characters; nulls count nothing.

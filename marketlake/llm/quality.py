@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
+from marketlake.llm.tables import small_batches
+
 MAX_LABELLED = 20_000
 MAX_UNLABELLED = 20_000
 ROUNDS = 5
@@ -131,6 +133,7 @@ def fit(documents: DataFrame, labels: DataFrame, labelled: int = MAX_LABELLED, u
     About ``labelled`` and ``unlabelled`` documents, picked by a hash of their
     id, reach the driver as a few dozen numbers each. Null labels are left out.
     """
+    small_batches(documents.sparkSession)
     known = labels.where("quality in (0, 1)").select("doc_id", F.col("quality").cast("double").alias("label"))
     sizes = known.count(), max(documents.count(), 1)
     draw = lambda most, total: F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int((1 << 20) * min(1.0, most / max(total, 1)))
@@ -154,4 +157,5 @@ def score(documents: DataFrame, model: Model, name: str = "quality") -> DataFram
             page = np.array([page_view(s, g, len(t or ""), (t or "").count("\n") + 1) for t, s, g in zip(texts, sources, langs)])
             yield pd.Series(model.score(text, page) if len(text) else np.empty(0))
 
+    small_batches(documents.sparkSession)
     return documents.withColumn(name, rate("text", "source", "lang"))

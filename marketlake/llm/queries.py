@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm import bpe, mixing, quality, secret_scan, sharding, simhash, syncmers, topk, toxicity, urlfilter
-from marketlake.llm.tables import with_next
+from marketlake.llm.tables import small_batches, with_next
 
 MIX_WEIGHTS = (5, 2, 1)  # of the sources in code point order, repeating
 MIX_SHARE, MIX_CAP = 1.5, 2
@@ -49,9 +49,8 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     The tokenizer lies in the folder that ``TOKENIZER_DIR`` names.
     """
     spec = bpe.read_tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
-    encoded = _table(spark, folder, "documents").select("doc_id", bpe.encode(F.col("text"), spec).alias("ids"))
-    decoded = encoded.select("doc_id", "ids", bpe.decode(F.col("ids"), spec).alias("decoded"))
-    return decoded.select(
+    made = _table(spark, folder, "documents").select("doc_id", bpe.round_trip(F.col("text"), spec).alias("r"))
+    return made.select("doc_id", "r.ids", "r.decoded").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
@@ -109,6 +108,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document, and of an edit whose second half comes from the next document."""
     rows = _table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    small_batches(spark)
     rows = rows.withColumn("fingerprint", syncmers.fingerprints(F.col("text")))
     pairs = with_next(rows, "doc_id", ["text", "fingerprint"])
     size = F.char_length("text")

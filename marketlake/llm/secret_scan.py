@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.tables import keep
+from marketlake.llm.tables import keep, small_batches
 
 KINDS = ("assign", "access", "hex", "random")  # in the order of equal starts
 _ASSIGN = re.compile(
@@ -192,6 +192,7 @@ def find(documents: DataFrame) -> DataFrame:
     ``documents`` has doc_id and text. Spans are sorted by start, then kind. Null
     and empty texts have none. Repeated rows are answered each.
     """
+    small_batches(documents.sparkSession)
     scanned = keep(documents.select("doc_id", _scanned(F.col("text")).alias("spans")), "secret-spans")
     return scanned.select("doc_id", _kept(F.col("spans"), _limits(scanned)).alias("spans"))
 
@@ -202,6 +203,7 @@ def mask(documents: DataFrame, text: str = "text", mark: str = "[secret]") -> Da
     Texts are scanned twice, once for the limits of the tests and once to
     replace, so that no row has to be moved.
     """
+    small_batches(documents.sparkSession)
     bound = _limits(documents.select(_scanned(F.col(text)).alias("spans")))
     return documents.withColumn(text, redact(F.col(text), _kept(_scanned(F.col(text)), bound), mark))
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from marketlake.llm.tables import keep
+from marketlake.llm.tables import keep, small_batches
 from marketlake.operators.components import connected_components
 
 SEED = 42
@@ -117,6 +117,7 @@ def near_duplicates(documents: DataFrame, width: int, radius: int) -> DataFrame:
     without words, null ones included, share fingerprint 0. A null doc_id is
     no candidate for the smallest.
     """
+    small_batches(documents.sparkSession)
     own = keep(documents.select("doc_id", fingerprints(F.col("text"), width).alias("fingerprint")), "fingerprints")
     distinct = keep(own.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
     groups = connected_components(link(distinct.select("fingerprint"), radius))

@@ -2,13 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from marketlake.session import run_folder
 
 
+TEXTS_PER_BATCH = 500
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Send Python workers no more than ``TEXTS_PER_BATCH`` rows at a time.
+
+    Rows hold whole documents here, so the default of 10,000 would take
+    hundreds of megabytes in every worker. A lower setting stays.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= TEXTS_PER_BATCH:
+        spark.conf.set(name, str(TEXTS_PER_BATCH))
+
+
 def keep(table: DataFrame, name: str) -> DataFrame:
     """Write a table to the shared run folder and read it back.
 

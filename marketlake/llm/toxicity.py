@@ -22,11 +22,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.deobfuscation import Restorer, trigram_counts
-from marketlake.llm.tables import keep
+from marketlake.llm.tables import keep, small_batches
 
 MAX_TRAINING_ROWS = 20_000
 MAX_STEMS = 500
 MAX_CANDIDATES = 20_000
+MAX_WORDS = 100_000  # words, or stems, that a worker holds at a time
 SHORTEST, LONGEST = 3, 8  # letters of a stem; a whole shorter word ends with a space
 
 
@@ -113,7 +114,7 @@ class Scorer:
         low = (text or "").lower()
         words = low.split()
         known, found, total = self._known, [], 0.0
-        if len(known) > 300_000:
+        if len(known) > MAX_WORDS:
             known.clear()
         for word in set(words).difference(known):
             known[word] = self.lexicon.weigh(self.restorer.word(word))
@@ -183,7 +184,7 @@ def _stem_counts(sample: DataFrame) -> pd.DataFrame:
             for text, toxic in zip(batch.text, batch.toxic):
                 words = {w.strip(".,;:?!\"'()[]") for w in text.lower().split()}
                 found[int(toxic)].update({u for w in words for u in units(w)})
-                if len(found[0]) + len(found[1]) > 300_000:
+                if len(found[0]) + len(found[1]) > MAX_WORDS:
                     yield flush()
         yield flush()
 
@@ -208,6 +209,7 @@ def fit(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_RO
     toxic example, every score is near 0.
     """
     spark = documents.sparkSession
+    small_batches(spark)
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
     total = known.count()
     part = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int((1 << 20) * min(1.0, max_rows / max(total, 1)))
@@ -258,4 +260,5 @@ def score(documents: DataFrame, model: Model, text: str = "text", name: str = "t
 
     Null and empty texts have no words and get the score of a text without evidence.
     """
+    small_batches(documents.sparkSession)
     return documents.withColumn(name, evidence(F.col(text), documents.sparkSession.sparkContext.broadcast(model)))
