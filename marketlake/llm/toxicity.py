@@ -186,7 +186,8 @@ def _stem_counts(sample: DataFrame) -> pd.DataFrame:
                 found[int(toxic)].update({u for w in words for u in units(w)})
                 if len(found[0]) + len(found[1]) > MAX_WORDS:
                     yield flush()
-        yield flush()
+        if found[0] or found[1]:
+            yield flush()
 
     return (
         sample.select("text", "toxic")
