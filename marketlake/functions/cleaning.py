@@ -22,8 +22,8 @@ _K_TOKEN_PATTERN = r"(?s)[0-9]+(?:\.[0-9]+)?k|."
 _NUMBER_PATTERN = r"[0-9]+(?:\.[0-9]+)?"
 _EXPERIENCE_RANGE = r"(?U)([0-9]+)\s*[-àa]\s*([0-9]+)"
 _EXPERIENCE_MIN = r"(?U)([0-9]+)\s*(?:an|year)"
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_YEAR_MONTH = r"^([0-9]{4})-([0-9]{1,2})$"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_YEAR_MONTH = r"^([0-9]{4})-([0-9]{1,2})\z"
 # Replacement for a thousands amount too large for a 64-bit integer; any
 # value this large is rejected by the plausibility check.
 _HUGE_AMOUNT = "9" * 24

@@ -151,9 +151,11 @@ def dictionary_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.dictionary_conflicts(read_table(spark, data_dir, "referentiel"))
 
 
-def extract_skills(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Skill rows of every posting (whole-word matching), with placeholder rows."""
-    return _skills(spark, data_dir)
+def extract_skills(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Write the skill rows of every posting (whole-word matching), with placeholder rows, and return them."""
+    path = L.silver_paths(_lake(spark, "skills", lake_root))[config.SILVER_SKILLS_TABLE]
+    L.write_table(_skills(spark, data_dir), path)
+    return L.read_stored(spark, path)
 
 
 def extract_skills_lookaround(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,29 +218,36 @@ def approx_distinct_companies_by_month(spark: SparkSession, data_dir: str) -> Da
 # Gold ----------------------------------------------------------------------
 
 
-def gold_top_skills(spark: SparkSession, data_dir: str) -> DataFrame:
+def _gold(spark: SparkSession, name: str, table: DataFrame, lake_root: str | None) -> DataFrame:
+    """Write one gold table, replacing its previous version, and read it back."""
+    path = L.gold_paths(_lake(spark, "gold", lake_root))[name]
+    L.write_table(table, path)
+    return L.read_stored(spark, path)
+
+
+def gold_top_skills(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Skills ranked within each profile by distinct postings, with their share of all postings."""
-    return G.top_skills(_skills(spark, data_dir), _postings(spark, data_dir))
+    return _gold(spark, "top_competences", G.top_skills(_skills(spark, data_dir), _postings(spark, data_dir)), lake_root)
 
 
-def gold_salary_by_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_salary_by_profile(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Pay summary per profile."""
-    return G.salary_by_profile(_silver(spark, data_dir))
+    return _gold(spark, "salaires_par_profil", G.salary_by_profile(_silver(spark, data_dir)), lake_root)
 
 
-def gold_offers_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_offers_by_city(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Postings and remote-friendly postings per city and profile."""
-    return G.offers_by_city(_silver(spark, data_dir))
+    return _gold(spark, "offres_par_ville", G.offers_by_city(_silver(spark, data_dir)), lake_root)
 
 
-def gold_top_recruiters(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_top_recruiters(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """The hundred companies with the most postings."""
-    return G.top_recruiters(_silver(spark, data_dir))
+    return _gold(spark, "entreprises_recruteurs", G.top_recruiters(_silver(spark, data_dir)), lake_root)
 
 
-def gold_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_monthly_trends(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Postings and mean pay per publication year, month and profile."""
-    return G.monthly_trends(_silver(spark, data_dir))
+    return _gold(spark, "tendances_mensuelles", G.monthly_trends(_silver(spark, data_dir)), lake_root)
 
 
 # Analyses ------------------------------------------------------------------
@@ -246,22 +255,22 @@ def gold_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_skills_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty skills with the most mentions summed over profiles."""
-    return A.top_skills_overall(gold_top_skills(spark, data_dir))
+    return A.top_skills_overall(G.top_skills(_skills(spark, data_dir), _postings(spark, data_dir)))
 
 
 def top_skills_by_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-five-ranked skills (ties kept) of the three data profiles."""
-    return A.top_skills_by_profile(gold_top_skills(spark, data_dir))
+    return A.top_skills_by_profile(G.top_skills(_skills(spark, data_dir), _postings(spark, data_dir)))
 
 
 def city_remote_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posting volume and remote share of the five main cities."""
-    return A.city_remote_share(gold_offers_by_city(spark, data_dir))
+    return A.city_remote_share(G.offers_by_city(_silver(spark, data_dir)))
 
 
 def city_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tanger against Casablanca per profile, with Tanger's volume as a percentage."""
-    return A.city_comparison(gold_offers_by_city(spark, data_dir))
+    return A.city_comparison(G.offers_by_city(_silver(spark, data_dir)))
 
 
 def city_geo_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,7 +280,7 @@ def city_geo_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def national_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pay per classified profile with at least ten known salaries."""
-    return A.national_salaries(gold_salary_by_profile(spark, data_dir))
+    return A.national_salaries(G.salary_by_profile(_silver(spark, data_dir)))
 
 
 def salary_by_experience(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -291,7 +300,7 @@ def salary_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_recruiters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten companies with the most postings and their mean pay."""
-    return A.top_recruiters(gold_top_recruiters(spark, data_dir))
+    return A.top_recruiters(G.top_recruiters(_silver(spark, data_dir)))
 
 
 def local_competitors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -311,7 +320,7 @@ def salary_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly posting counts of the data profiles from 2023 on."""
-    return A.profile_monthly_trend(gold_monthly_trends(spark, data_dir))
+    return A.profile_monthly_trend(G.monthly_trends(_silver(spark, data_dir)))
 
 
 def remote_share_by_profile(spark: SparkSession, data_dir: str) -> DataFrame:

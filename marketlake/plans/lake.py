@@ -235,9 +235,11 @@ def _only_partitions(df: DataFrame, touched: DataFrame | None) -> DataFrame:
     keys = touched.select(*B.PARTITION_COLS).distinct()
     listed = keys.limit(MAX_LISTED_PARTITIONS + 1).collect()
     if len(listed) > MAX_LISTED_PARTITIONS:
-        return df.join(keys, list(B.PARTITION_COLS), "left_semi")
+        same = [F.coalesce(df[k], F.lit("")) == keys[k] for k in B.PARTITION_COLS]
+        return df.join(keys, same, "left_semi")
     wanted = [F.struct(*[F.lit(r[k]).alias(k) for k in B.PARTITION_COLS]) for r in listed]
-    return df.where(F.struct(*[F.col(k) for k in B.PARTITION_COLS]).isin(*wanted))
+    # An empty key is stored as the default partition, which reads back as null.
+    return df.where(F.struct(*[F.coalesce(F.col(k), F.lit("")).alias(k) for k in B.PARTITION_COLS]).isin(*wanted))
 
 
 def rebuild_silver_partitions(

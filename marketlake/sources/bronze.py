@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -73,7 +74,7 @@ def records_from_feeds(flux: DataFrame) -> DataFrame:
     raw = feeds.raw_postings(flux)
     typed = feeds.typed_posting(F.col("brut"))
     return raw.select(
-        record_line(F.col("brut"), F.col("fichier"), F.col("recu_le")).alias("value"),
+        record_line(F.to_json("brut"), F.col("fichier"), F.col("recu_le")).alias("value"),
         F.col("fichier").alias("fichier_source"),
         *[v.alias(k) for k, v in partition_keys(typed["source"], typed["date_publication"]).items()],
     )
@@ -97,9 +98,32 @@ def write_bronze(records: DataFrame, bronze_path: str) -> None:
     )
 
 
+def streamed_path(bronze_path: str) -> str:
+    """Where postings landed by a stream lie, beside those landed in batches.
+
+    A stream keeps a log of its files that hides all others in its folder, so
+    the two kinds of landing never share one.
+    """
+    return f"{bronze_path}_flux_continu"
+
+
+def _stored(spark: SparkSession, bronze_path: str) -> DataFrame:
+    """Records of both kinds of landing; one of them may not exist yet."""
+    found = []
+    for path in (bronze_path, streamed_path(bronze_path)):
+        try:
+            found.append(spark.read.schema(BRONZE_SCHEMA).options(**JSON_OPTIONS).json(path))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+    if not found:
+        raise FileNotFoundError(f"no bronze records under {bronze_path}")
+    return found[0] if len(found) == 1 else found[0].unionByName(found[1])
+
+
 def read_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
     """Typed records of bronze: the 17 posting fields, fichier_source, recu_le and both keys."""
-    df = spark.read.schema(BRONZE_SCHEMA).options(**JSON_OPTIONS).json(bronze_path)
+    df = _stored(spark, bronze_path)
     # Keys are never null when written, but an empty key is stored as the
     # default partition and reads back as null: map it back to ''.
     return df.select(
@@ -138,7 +162,9 @@ def write_manifest(manifest_df: DataFrame, manifest_path: str) -> None:
 
 def read_manifest(spark: SparkSession, manifest_path: str) -> DataFrame:
     df = spark.read.parquet(manifest_path)
-    return df.select("partition", *PARTITION_COLS, "source_fichier", "nb_offres", "date_ingestion")
+    # An empty key is stored as the default partition, which reads back as null.
+    keys = [F.coalesce(F.col(k).cast("string"), F.lit("")).alias(k) for k in PARTITION_COLS]
+    return df.select("partition", *keys, "source_fichier", "nb_offres", "date_ingestion")
 
 
 def land(
@@ -172,7 +198,10 @@ def land_feeds(
 ) -> DataFrame:
     """Land every landable delivery into bronze and list the others in a quarantine table."""
     flux = spread_rows(flux)
-    feeds.quarantine(flux).write.mode("overwrite").parquet(f"{lake_root}/quarantine_flux")
+    run_time = run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    rejected = feeds.quarantine(flux).withColumn("date_ingestion", F.lit(run_time).cast("timestamp"))
+    # Earlier runs' rejected deliveries stay until someone has repaired them.
+    rejected.write.mode("append").parquet(f"{lake_root}/quarantine_flux")
     records = records_from_feeds(flux)
     if records.isEmpty():
         raise ValueError("no posting could be landed from the feed")

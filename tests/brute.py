@@ -51,43 +51,6 @@ def components(edges):
     return {x: find(x) for x in parent}
 
 
-def salary(text):
-    """(min, max, known) of a pay text, by the documented steps."""
-    if text is None or text.lower() in ("", "null", "confidentiel", "selon profil"):
-        return None, None, False
-    s = text.lower().replace(" ", "").replace("\u202f", "")
-    eur = "eur" in s or "€" in s
-    for w in ("eur", "€", "mad", "dh"):
-        s = s.replace(w, "")
-    s = re.sub(r"([0-9]+(?:\.[0-9]+)?)k", lambda m: str(int(float(m.group(1)) * 1000)), s)
-    nums = [float(n) for n in re.findall(r"[0-9]+(?:\.[0-9]+)?", s)]
-    if not nums:
-        return None, None, False
-    if eur:
-        nums = [n * 10.8 for n in nums]
-    lo, hi = (min(nums[:2]), max(nums[:2])) if len(nums) > 1 else (nums[0], nums[0])
-    if lo < 3000 or hi > 100000:
-        return None, None, False
-    return lo, hi, True
-
-
-def experience(text):
-    if text is None:
-        return None, None
-    s = text.lower()
-    if any(w in s for w in ("débutant", "junior", "stage", "sans expérience")):
-        return 0, 2
-    if any(w in s for w in ("senior", "confirmé", "expert", "lead")):
-        return 5, None
-    m = re.search(r"([0-9]+)\s*[-àa]\s*([0-9]+)", s)
-    if m:
-        return int(m.group(1)), int(m.group(2))
-    m = re.search(r"([0-9]+)\s*(?:an|year)", s)
-    if m:
-        return int(m.group(1)), None
-    return None, None
-
-
 def profile(title, rules):
     src = title.lower().strip() if title is not None else None
     out = "Autre IT"
