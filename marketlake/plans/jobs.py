@@ -18,6 +18,7 @@ from marketlake.operators import skills as S
 from marketlake.plans import analyses as A
 from marketlake.plans import gold as G
 from marketlake.plans import lake as L
+from marketlake.plans import markets as K
 from marketlake.plans import model as M
 from marketlake.plans import quality as Q
 from marketlake.plans import silver as SV
@@ -353,6 +354,35 @@ def contract_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.contract_type_mix(_silver(spark, data_dir))
 
 
+def contract_type_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings, remote share and median pay per contract type, synonyms folded."""
+    return K.contract_types(_silver(spark, data_dir), read_table(spark, data_dir, "synonymes_contrat"))
+
+
+def city_alias_merge(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Write the city table with spellings merged, and the three city reports made from it; return the first."""
+    root = f"{_lake(spark, 'cities', lake_root)}/gold_villes_fusionnees"
+    villes = read_table(spark, data_dir, "villes")
+    merged = K.merged_offers_by_city(_silver(spark, data_dir), villes, read_table(spark, data_dir, "alias_villes"))
+    L.write_table(merged, f"{root}/offres_par_ville_fusionnee")
+    stored = L.read_stored(spark, f"{root}/offres_par_ville_fusionnee")
+    share = A.city_remote_share(stored)
+    L.write_table(share, f"{root}/city_remote_share")
+    L.write_table(A.city_comparison(stored), f"{root}/city_comparison")
+    L.write_table(A.city_geo_volume(share, villes), f"{root}/city_geo_volume")
+    return stored
+
+
+def region_market_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, companies, remote share and median pay by region, city and profile, with subtotals."""
+    return K.region_cube(_silver(spark, data_dir), read_table(spark, data_dir, "villes"), read_table(spark, data_dir, "alias_villes"))
+
+
+def open_postings_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings and companies open on each day, per profile."""
+    return K.open_postings(_silver(spark, data_dir))
+
+
 # Quality -------------------------------------------------------------------
 
 
