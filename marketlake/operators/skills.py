@@ -102,9 +102,23 @@ def alias_patterns(dictionary: DataFrame) -> DataFrame:
     )
 
 
-def _sized_for_join(patterns: DataFrame, max_broadcast: int) -> DataFrame:
-    n = patterns.count()
-    return F.broadcast(patterns) if n <= max_broadcast else patterns
+def _with_neighbours(exploded: DataFrame, key_cols: Sequence[str], patterns: DataFrame) -> DataFrame:
+    """Tokens ready for a shuffle: each with the one before it and as many after it as the longest alias needs.
+
+    So the shuffle grows with the length of the texts, not with its square.
+    Spaces and other signs are most of a text's tokens; only those that begin
+    an alias are kept.
+    """
+    # The signs are single characters, so there are few of them.
+    sign = F.when(F.col("lead_nonword"), F.col("lead"))
+    bounds = patterns.agg(F.max("n_tok").alias("longest"), F.collect_set(sign).alias("signs")).first()
+    wanted = F.col("_tok").rlike(_STARTS_WITH_WORD) | F.col("_tok").isin(bounds.signs)
+    return exploded.where(wanted).select(
+        *key_cols,
+        "_tok",
+        F.get("_toks", F.col("_pos") - 1).alias("_before"),
+        F.slice("_toks", F.col("_pos") + 1, F.lit((bounds.longest or 0) + 1)).alias("_ahead"),
+    )
 
 
 def find_aliases(
@@ -133,14 +147,19 @@ def find_aliases(
     # which it would push below a repartition and so tokenise every text
     # twice; the null token of an empty text never joins.
     exploded = keyed.select(*key_cols, "_toks", F.posexplode_outer("_toks").alias("_pos", "_tok"))
-    side = _sized_for_join(patterns, max_broadcast)
-    joined = exploded.join(side, exploded["_tok"] == side["lead"])
     toks = F.col("_toks")
     pos = F.col("_pos")
     n = F.col("n_tok")
-    before = F.get(toks, pos - 1)
-    after = F.get(toks, pos + n)
-    same = F.slice(toks, pos + 1, n) == F.col("a_tokens")
+    if patterns.count() <= max_broadcast:
+        joined = exploded.join(F.broadcast(patterns), F.col("_tok") == F.col("lead"))
+        before = F.get(toks, pos - 1)
+        after = F.get(toks, pos + n)
+        same = F.slice(toks, pos + 1, n) == F.col("a_tokens")
+    else:
+        joined = _with_neighbours(exploded, key_cols, patterns).join(patterns, F.col("_tok") == F.col("lead"))
+        before = F.col("_before")
+        after = F.get("_ahead", n)
+        same = F.slice("_ahead", 1, n) == F.col("a_tokens")
     if boundary == "word":
         # \b next to a punctuation edge needs a word character on the other side.
         edges = (~F.col("lead_nonword") | F.coalesce(before.rlike(_STARTS_WITH_WORD), F.lit(False))) & (
