@@ -212,7 +212,7 @@ def salary_box_stats(distribution: DataFrame) -> DataFrame:
         .withColumn("_lo", F.col("q1") - F.lit(1.5) * F.col("iqr"))
         .withColumn("_hi", F.col("q3") + F.lit(1.5) * F.col("iqr"))
     )
-    limits = F.broadcast(quart.select("profil", "_lo", "_hi"))
+    limits = quart.select("profil", "_lo", "_hi")
     whiskers = (
         distribution.join(limits, "profil")
         .groupBy("profil")

@@ -72,16 +72,18 @@ FINGERPRINT = ("entreprise_norm", "titre_norm", "ville_norm", "date_publication"
 def cross_source_reposts(postings: DataFrame) -> DataFrame:
     """Fingerprints (company, title, city, date) carried by at least two distinct ids.
 
-    Rows are first reduced to distinct (fingerprint, id, board) so repeated
-    deliveries do not inflate the groups.
+    Ids and boards are gathered as sets, which each task reduces before the
+    one shuffle, so repeated deliveries do not inflate the groups.
     """
-    fp = _fingerprint(postings).select(*FINGERPRINT, "id_offre", C.source_key(F.col("source")).alias("sk")).distinct()
+    fp = _fingerprint(postings).select(*FINGERPRINT, "id_offre", C.source_key(F.col("source")).alias("sk"))
     return (
         fp.groupBy(*FINGERPRINT)
-        .agg(
-            F.count_distinct("id_offre").alias("nb_ids"),
-            F.count_distinct("sk").alias("nb_sources"),
-            F.array_sort(F.collect_set("id_offre")).alias("ids"),
+        .agg(F.collect_set("id_offre").alias("_ids"), F.collect_set("sk").alias("_boards"))
+        .select(
+            *FINGERPRINT,
+            F.size("_ids").cast("long").alias("nb_ids"),
+            F.size("_boards").cast("long").alias("nb_sources"),
+            F.array_sort("_ids").alias("ids"),
         )
         .where(F.col("nb_ids") >= 2)
     )
