@@ -1,9 +1,11 @@
-"""Command line: run one job over a folder of input tables.
+"""Command line: run one job over a folder of input tables, or refresh a lake from feed files.
 
     python -m marketlake <job> <tables_folder> [--out <folder>] [--show N]
+    python -m marketlake --feeds <folder> --dictionary <file> --lake <folder>
 
 Without ``--out`` the first rows are printed; with it the result is written
-as Parquet. ``python -m marketlake --list`` lists the jobs.
+as Parquet. ``python -m marketlake --list`` lists the jobs. The second form
+lands JSON feed files, rebuilds the lake's tables and prints their row counts.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ import argparse
 import inspect
 
 from marketlake.plans import jobs
+from marketlake.plans.lake import refresh_from_files
 from marketlake.session import build_session
 
 
@@ -31,7 +34,15 @@ def main(argv=None) -> None:
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--master")
     parser.add_argument("--list", action="store_true")
+    parser.add_argument("--feeds", help="folder of JSON feed files")
+    parser.add_argument("--dictionary", help="JSON file of skills and their aliases")
+    parser.add_argument("--lake", help="folder of the lake to refresh")
     args = parser.parse_args(argv)
+    if args.feeds or args.dictionary or args.lake:
+        if not (args.feeds and args.dictionary and args.lake):
+            parser.error("--feeds, --dictionary and --lake go together")
+        refresh_from_files(build_session(args.master), args.feeds, args.dictionary, args.lake).show(truncate=False)
+        return
     registry = available_jobs()
     if args.list or not args.job:
         for name, fn in sorted(registry.items()):
