@@ -1,10 +1,11 @@
 """Find secrets in texts by known patterns and by tests for randomness.
 
 Known kinds have fixed patterns. Other keys and tokens are found because they
-look random: for every long run of letters, digits and ``+/_=-``, the smallest
-encoding that fits is inferred, and three tests ask whether its characters could
-be drawn from it at random: chi-squared for an even use of the alphabet, a runs
-test and a test of serial correlation. Ordinary names and paths fail. How low a
+look random: long runs of letters, digits and ``+/_=-`` are tested whole and in
+the parts that a name, a path or a prefix may leave of them. For each part, the
+smallest encoding that fits is inferred, and three tests ask whether its characters
+could be drawn from it at random: chi-squared for an even use of the alphabet, a
+runs test and a test of serial correlation. Ordinary names and paths fail. How low a
 value rules out a random string is set for each encoding and length by the
 Benjamini-Hochberg procedure over the whole corpus, so that of all strings ruled
 out, only a small share can be real secrets.
@@ -58,6 +59,11 @@ _LEVELS, _LEVEL = 120, 0.25  # steps of the p-values' exponents, for the procedu
 _RUN = bytes(120 if chr(i) in _DIGITS + _LOWER + _UPPER + "+/_=-" else 32 for i in range(256))
 _LONG = b"x" * LEAST_LENGTH
 
+# An equals sign ends a name, unless it is padding at the end of the run.
+_VALUE = re.compile(r"[^=]+(?:=+\Z)?")
+# Parts in which base64url, base64 and encodings without signs fit.
+_PARTS = (re.compile(r"[^+/]+"), re.compile(r"[^_-]+"), re.compile(r"[^+/_-]+"))
+
 
 def runs(text: str) -> Iterator[tuple[int, int]]:
     """Start and end of each run of at least ``LEAST_LENGTH`` characters that encodings use."""
@@ -69,6 +75,17 @@ def runs(text: str) -> Iterator[tuple[int, int]]:
         at = marks.find(_LONG, end)
 
 
+def parts(run: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each part of a run that may be a key of its own, by start, longer ones first.
+
+    ``name=key`` is cut at the equals sign. The value is a part, and so is what
+    lies between its signs, as in a path that holds a key.
+    """
+    for value in _VALUE.finditer(run):
+        found = {value.span()}.union(*({m.span() for m in cut.finditer(run, *value.span())} for cut in _PARTS))
+        yield from sorted((s for s in found if s[1] - s[0] >= LEAST_LENGTH), key=lambda s: (s[0], -s[1]))
+
+
 def encoding(token: str) -> str | None:
     """The smallest encoding that holds the token, padding aside; None for numbers and plain words."""
     body = token.rstrip("=")
@@ -116,37 +133,55 @@ def randomness(token: str, name: str) -> float:
     return min(1.0, 3 * min(even, order, linked))
 
 
-def scan(text: str | None) -> list[tuple[str, int, int, str | None, float | None]]:
-    """All spans of known kinds, and candidates of kind random with their class and probability."""
+def scan(text: str | None) -> list[tuple[str, int, int, str | None, float | None, list[tuple[str, float]]]]:
+    """All spans of known kinds, and candidates of kind random with their class and probability.
+
+    Last come the class and probability of each candidate around a candidate.
+    No limit is above ``MISSED``, so what lies in a candidate above it is not tested.
+    """
     found: list = []
     if not text:
         return found
     low = text.lower()
     if any(word in low for word in _ASSIGN_WORDS):
-        found += [("assign", m.start(), m.end(), None, None) for m in _ASSIGN.finditer(text) if len(m[2]) >= LEAST_VALUE]
+        found += [("assign", m.start(), m.end(), None, None, []) for m in _ASSIGN.finditer(text) if len(m[2]) >= LEAST_VALUE]
     candidates = []
     for start, end in runs(text):
         token = text[start:end]
-        found += [("access", start + m.start(), start + m.end(), None, None) for m in _ACCESS.finditer(token) if len(m[0]) >= LEAST_ACCESS]
-        found += [("hex", start + m.start(), start + m.end(), None, None) for m in _HEX.finditer(token)]
-        candidates.append((start, end, token))
-    for start, end, token in candidates:
-        if any(s < end and start < e for _, s, e, _, _ in found):
+        found += [("access", start + m.start(), start + m.end(), None, None, []) for m in _ACCESS.finditer(token) if len(m[0]) >= LEAST_ACCESS]
+        found += [("hex", start + m.start(), start + m.end(), None, None, []) for m in _HEX.finditer(token)]
+        candidates += [(start + a, start + b) for a, b in parts(token)]
+    known = sorted((s, e) for _, s, e, *_ in found)
+    around: list = []  # candidates that reach beyond the current start: at most one for each way to cut
+    passed, reach = 0, 0
+    for start, end in candidates:
+        while passed < len(known) and known[passed][0] <= start:
+            reach = max(reach, known[passed][1])
+            passed += 1
+        if reach > start or (passed < len(known) and known[passed][0] < end):
+            continue
+        around = [c for c in around if c[0] > start]
+        if any(c[0] >= end and c[2] > MISSED for c in around):
             continue
+        token = text[start:end]
         name = encoding(token)
         if name and len(token.rstrip("=")) * math.log2(len(ENCODINGS[name])) >= LEAST_BITS:
-            group = f"{name}:{min(len(token), 128) // 8}"
-            found.append(("random", start, end, group, randomness(token, name)))
+            group, p = f"{name}:{min(len(token), 128) // 8}", randomness(token, name)
+            found.append(("random", start, end, group, p, [c[1:] for c in around if c[0] >= end]))
+            around.append((end, group, p))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
 def _scanned(text: Column) -> Column:
     fields = ("kind", "start", "end", "class", "p")
 
-    @F.pandas_udf("array<struct<kind:string,start:long,end:long,class:string,p:double>>")
+    def row(span: tuple) -> dict:
+        return dict(zip(fields, span)) | {"around": [{"class": c, "p": p} for c, p in span[5]]}
+
+    @F.pandas_udf("array<struct<kind:string,start:long,end:long,class:string,p:double,around:array<struct<class:string,p:double>>>>")
     def spans(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series([[dict(zip(fields, s)) for s in scan(t)] for t in texts], dtype=object)
+            yield pd.Series([[row(s) for s in scan(t)] for t in texts], dtype=object)
 
     return spans(text)
 
@@ -181,8 +216,9 @@ def _limits(scanned: DataFrame) -> Column:
 
 
 def _kept(spans: Column, bound: Column) -> Column:
-    """Kind, start and end of the spans that stay: known kinds, and strings that the tests do not rule out."""
-    stays = F.filter(spans, lambda s: (s["kind"] != "random") | (s["p"] > F.coalesce(bound[s["class"]], F.lit(0.0))))
+    """Kind, start and end of the spans that stay: known kinds, and the longest strings that the tests do not rule out."""
+    random = lambda s: s["p"] > F.coalesce(bound[s["class"]], F.lit(0.0))
+    stays = F.filter(spans, lambda s: (s["kind"] != "random") | (random(s) & ~F.exists(s["around"], random)))
     return F.transform(stays, lambda s: F.struct(*(s[c].alias(c) for c in ("kind", "start", "end"))))
 
 

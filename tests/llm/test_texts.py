@@ -115,6 +115,25 @@ def test_random_strings_are_found_and_masked(spark):
     assert masked[0] == "é my [secret] here" and masked[100] == rows[100][1] and masked[len(rows) - 2] is None
 
 
+def test_random_strings_after_names_and_in_paths(spark):
+    # The keys are made up for the test.
+    rng = random.Random(13)
+    forms = ["DB_KEY={}", "sig={}", "api/v1/some-user/{}", "files/projects/shared/documents/readers/{}", "live_key-{}"]
+    rows = []
+    for form in forms:
+        for _ in range(40):
+            key = "".join(rng.choices(secret_scan.ENCODINGS["base62"], k=40))
+            rows.append((len(rows), f"see {form.format(key)} here", key))
+    padded = base64.b64encode(rng.randbytes(31)).decode()
+    rows.append((len(rows), f"see auth={padded} here", padded))
+    plain = ["lang=getElementByIdentifier2", "usr/local/lib/python3/site-packages", "name=some-long-title_of/a/page2"]
+    table = spark.createDataFrame(rows + [(1000 + i, f"see {plain[i % 3]} here", "") for i in range(60)], "doc_id long, text string, key string")
+    masked = {r.doc_id: r.text for r in secret_scan.mask(table).collect()}
+    assert np.mean([key not in masked[i] for i, _, key in rows]) >= 0.97
+    assert masked[0] == "see DB_KEY=[secret] here" and masked[len(rows) - 1] == "see auth=[secret] here"
+    assert all(masked[1000 + i] == f"see {plain[i % 3]} here" for i in range(60))
+
+
 def test_syncmers_do_not_depend_on_context():
     rng = random.Random(9)
     passage = "".join(rng.choices("abcdefgh é", k=400))
