@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from marketlake.llm.tables import keep
 
 DAMPING = 0.85
-STEPS = 12  # what a longer path adds is below DAMPING ** 13, an eighth
+TOLERANCE = 1e-6  # share of all trust and distrust that may still be moving at the end
+STEPS = 6  # between two looks at what is moving
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 _LINK = r"""(?i)href\s*=\s*["']?\s*(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s<>]+)"""
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -62,11 +63,13 @@ def host_edges(pages: DataFrame) -> DataFrame:
     return links.unionByName(both).groupBy("src", "dst").agg(F.sum("links").alias("links"))
 
 
-def propagate(edges: DataFrame, seeds: DataFrame, steps: int = STEPS) -> DataFrame:
+def propagate(edges: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """(host, trust, distrust) from ``edges`` (src, dst, links) and ``seeds`` (host, good, bad).
 
     Trust starts from the seeds by ``good`` and moves along the links, distrust
     by ``bad`` and moves against them; both are shares of all seeds together.
+    Steps are repeated until what moves in one is below ``tolerance`` and no new
+    host is reached.
     """
     total = max(seeds.agg(F.sum(F.col("good") + F.col("bad"))).first()[0] or 0, 1)
     start = keep(
@@ -85,19 +88,36 @@ def propagate(edges: DataFrame, seeds: DataFrame, steps: int = STEPS) -> DataFra
     backward = edges.join(into, "dst").select(
         F.col("dst").alias("at"), F.col("src").alias("to"), F.lit(0.0).alias("good"), (F.col("links") / F.col("total")).alias("bad")
     )
-    moves = keep(forward.unionByName(backward).groupBy("at", "to").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad")), "host-moves")
-    ranks = start
-    for step in range(steps):
-        moved = ranks.join(moves, F.col("host") == F.col("at")).select(
-            F.col("to").alias("host"),
-            (F.col("trust") * F.col("good") * DAMPING).alias("trust"),
-            (F.col("distrust") * F.col("bad") * DAMPING).alias("distrust"),
-        )
-        again = start.select("host", (F.col("trust") * (1 - DAMPING)).alias("trust"), (F.col("distrust") * (1 - DAMPING)).alias("distrust"))
-        ranks = moved.unionByName(again).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
-        if step % 3 == 2 or step == steps - 1:
-            ranks = keep(ranks, "host-ranks")
-    return ranks
+    # A move from each host to itself, by which it holds what it has.
+    hosts = edges.select(F.explode(F.array("src", "dst")).alias("at")).unionByName(start.select(F.col("host").alias("at"))).distinct()
+    stay = hosts.select("at", F.col("at").alias("to"), F.lit(0.0).alias("good"), F.lit(0.0).alias("bad"), F.lit(1.0).alias("held"))
+    linked = forward.unionByName(backward).groupBy("at", "to").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
+    moves = keep(linked.withColumn("held", F.lit(0.0)).unionByName(stay), "host-moves")
+    own = [(F.col(c) * (1 - DAMPING)).alias(c) for c in ("trust", "distrust")]
+    # Beside its ranks, each host has what the last step added to them: only that moves on.
+    ranks = start.select("host", *own, *(c.alias(f"new_{n}") for c, n in zip(own, ("trust", "distrust"))))
+    reached = 0
+    while True:
+        for _ in range(STEPS):
+            good, bad = (F.col(f"new_{c}") * F.col(by) * DAMPING for c, by in (("trust", "good"), ("distrust", "bad")))
+            ranks = (
+                ranks.join(moves, F.col("host") == F.col("at"))
+                .groupBy(F.col("to").alias("host"))
+                .agg(
+                    F.sum(F.col("trust") * F.col("held") + good).alias("trust"),
+                    F.sum(F.col("distrust") * F.col("held") + bad).alias("distrust"),
+                    F.sum(good).alias("new_trust"),
+                    F.sum(bad).alias("new_distrust"),
+                )
+            )
+        ranks = keep(ranks, "host-ranks")
+        now = ranks.agg(
+            F.count_if(F.col("trust") + F.col("distrust") > 0).alias("reached"),
+            F.sum(F.col("new_trust") + F.col("new_distrust")).alias("moving"),
+        ).first()
+        if (now.moving or 0) < tolerance and now.reached == reached:
+            return ranks.select("host", "trust", "distrust")
+        reached = now.reached
 
 
 def judge(pages: DataFrame, rules: dict[str, str]) -> DataFrame:

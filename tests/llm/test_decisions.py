@@ -177,3 +177,20 @@ def test_url_rules_and_links(spark):
         ("notorg", "/", None, "allow"),
     ]
     assert found[4].trust > 0 and found[3].distrust > 0
+
+
+def test_trust_settles_and_reaches_far_hosts(spark):
+    chain = [(f"h{i}", f"h{i + 1}", 1) for i in range(30)] + [("h3", "h1", 2), ("h5", "h9", 1)]
+    edges = spark.createDataFrame(chain, "src string, dst string, links long")
+    seeds = spark.createDataFrame([("h0", 3, 0), ("h30", 0, 1)], "host string, good long, bad long")
+    found = {r.host: (r.trust, r.distrust) for r in urlfilter.propagate(edges, seeds).collect()}
+    links = np.zeros((31, 31))
+    for a, b, n in chain:
+        links[int(a[1:]), int(b[1:])] = n
+    for k, (table, seed) in enumerate([(links, (0, 0.75)), (links.T, (30, 0.25))]):
+        share = table / np.maximum(table.sum(1, keepdims=True), 1)
+        start = np.zeros(31)
+        start[seed[0]] = seed[1] * (1 - urlfilter.DAMPING)
+        settled = np.linalg.solve(np.eye(31) - urlfilter.DAMPING * share.T, start)
+        assert [found[f"h{i}"][k] for i in range(31)] == pytest.approx(settled.tolist(), abs=1e-5)
+        assert all(found[f"h{i}"][k] > 0 for i in range(31))
