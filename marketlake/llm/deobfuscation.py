@@ -30,12 +30,16 @@ _LOW[97:123] = np.arange(1, 27)
 _LOW[0xDF:0x100] = np.arange(27, 60)
 _LOW[0xF7] = 0  # the division sign
 
-# Worth decoding: single characters set apart, and a word that mixes letters
-# with look-alikes or separators or has a letter three times in a row.
-_SIGN = r"(?:[^\W_]|[@$!|€£+])"
-_SPACED = re.compile(rf"(?<!\S){_SIGN} {_SIGN}(?: {_SIGN})+(?!\S)")
-_MIXED = re.compile(r"[0-9@$!|€£+.\-_*~][^\W\d_]|([^\W\d_])\1\1|[^\W\d_][0-9@$|€£+]")
+# Worth decoding: single characters set apart, with punctuation around them or
+# not; a word that mixes letters with look-alikes or separators or has a letter
+# twice in a row; and a word of look-alikes only.
 _EDGES = ".,;:?!\"'()[]"
+_EDGE = f"[{re.escape(_EDGES)}]*"
+_SIGN = r"(?:[^\W_]|[@$!|€£+])"
+_SPACED = re.compile(rf"(?<!\S){_EDGE}({_SIGN}(?:\s+{_SIGN}){{2,}}){_EDGE}(?!\S)")
+_MIXED = re.compile(r"[0-9@$!|€£+.\-_*~][^\W\d_]|([^\W\d_])\1|[^\W\d_][0-9@$|€£+]")
+_SIGNS = re.compile(r"[0-9@$!|€£+][0-9@$!|€£+.\-_*~]+")
+_DIGIT = re.compile(r"[0-9]")
 _RUNS = re.compile(r"(.)\1*", re.S)
 
 
@@ -83,23 +87,34 @@ class Restorer:
 
     def restore(self, text: str) -> str:
         """The lower-cased text with disguised words replaced by their most likely reading."""
-        text = _SPACED.sub(lambda m: self._viterbi(m[0]), text.lower())
+        text = _SPACED.sub(lambda m: self._viterbi(" ".join(m[1].split())), text.lower())
         return re.sub(r"\S+", lambda m: self.word(m[0]), text)
 
     def word(self, word: str) -> str:
         """Reading of one lower-cased word, without punctuation at its edges."""
         core = word.strip(_EDGES)
-        return self._viterbi(word) if _MIXED.search(word) else core
+        if _MIXED.search(word):
+            return self._viterbi(core)
+        if _SIGNS.fullmatch(core):
+            return self._viterbi(core, number=bool(_DIGIT.search(core)))
+        return core
+
+    def plain(self, word: str) -> str:
+        """One lower-cased word as it is written, without punctuation at its edges."""
+        return word.strip(_EDGES)
 
     def spaced(self, text: str) -> list[str]:
         """Readings of the lower-cased text's runs of single characters that stand apart."""
-        return [self._viterbi(m[0]) for m in _SPACED.finditer(text)]
+        return [self._viterbi(" ".join(m[1].split())) for m in _SPACED.finditer(text)]
+
+    def _viterbi(self, piece: str, number: bool = False) -> str:
+        """Best reading of a piece; paths are kept by their last two symbols.
 
-    def _viterbi(self, piece: str) -> str:
-        """Best reading of a piece; paths are kept by their last two symbols."""
-        core = piece.strip(_EDGES)
+        A piece that may be a number stays if the corpus has such signs more
+        often than the letters they may stand for.
+        """
         paths = {(0, 0): (0.0, None)}
-        for run in _RUNS.finditer(core):
+        for run in _RUNS.finditer(piece):
             readings = self._readings(run[1], len(run[0]))
             nxt: dict = {}
             for (a, b), (score, trail) in paths.items():
@@ -111,9 +126,11 @@ class Restorer:
                     if (x, y) not in nxt or s > nxt[x, y][0]:
                         nxt[x, y] = (s, (letters, trail))
             paths = nxt
-        _, trail = max(
+        best, trail = max(
             ((s + self._log[x][y][0], t) for (x, y), (s, t) in paths.items()), key=lambda p: p[0]
         )
+        if number and (len(piece) + 1) * self._log[0][0][0] >= best:
+            return piece
         out = []
         while trail:
             out.append(trail[0])

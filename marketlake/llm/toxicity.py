@@ -109,6 +109,11 @@ class Scorer:
         self.lexicon, self.restorer = lexicon, restorer
         self._known: dict[str, float] = {}
 
+    def reading(self, word: str) -> str:
+        """The word as written if that carries weight, and else restored."""
+        plain = self.restorer.plain(word)
+        return plain if self.lexicon.weigh(plain) else self.restorer.word(word)
+
     def evidence(self, text: str | None) -> tuple[float, int, list[str]]:
         """(summed log-ratios, number of words, restored words that carry weight)."""
         low = (text or "").lower()
@@ -117,11 +122,11 @@ class Scorer:
         if len(known) > MAX_WORDS:
             known.clear()
         for word in set(words).difference(known):
-            known[word] = self.lexicon.weigh(self.restorer.word(word))
+            known[word] = self.lexicon.weigh(self.reading(word))
         marked = [w for w in words if known[w]]
         for word in marked:
             total += known[word]
-            found.append(self.restorer.word(word))
+            found.append(self.reading(word))
         for reading in self.restorer.spaced(low):
             if weight := self.lexicon.weigh(reading):
                 total += weight

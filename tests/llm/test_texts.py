@@ -33,6 +33,20 @@ def test_disguised_words_are_restored(disguised):
     assert restorer.restore(f"you {disguised} there") == "you snotling there"
 
 
+@pytest.mark.parametrize("disguised", ["s n o t l i n g.", '"s n o t l i n g', "s  n o\tt l  i n g", "(s n 0 t l ! n g),", "snottling"])
+def test_disguises_beside_punctuation_and_wide_spaces(disguised):
+    restorer = Restorer(trigram_counts(_texts(random.Random(1), 300, True)))
+    assert restorer.restore(f"you {disguised} there") == "you snotling there"
+
+
+def test_words_of_signs_only_and_numbers():
+    texts = [f"{t} toast" for t in _texts(random.Random(1), 300, False)]
+    restorer = Restorer(trigram_counts(texts))
+    assert restorer.restore("you +04$+ and 70457") == "you toast and toast"
+    restorer = Restorer(trigram_counts([f"{t} 12.50 in 2024, 1000000" for t in texts]))
+    assert restorer.restore("in 2024 for 12.50") == "in 2024 for 12.50"
+
+
 def test_plain_text_is_left_alone():
     # A corpus in which single letters are words.
     texts = [f"{t} a i o {t}" for t in _texts(random.Random(1), 100, False)]
