@@ -106,7 +106,10 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of every document, and of an edit whose second half comes from the next document."""
+    """Fingerprints of every document, and of an edit whose second half comes from the next document.
+
+    Each document's likeness to the edit and to the next document comes with the passages they share.
+    """
     rows = _table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     small_batches(spark)
     rows = rows.withColumn("fingerprint", syncmers.fingerprints(F.col("text")))
@@ -115,7 +118,8 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     half = F.floor(size / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), size - half), F.substring("next_text", F.lit(1), half))
     made = pairs.select(
-        "doc_id", size.cast("long").alias("n_chars"), "fingerprint", "next_fingerprint", edited.alias("edited")
+        "doc_id", size.cast("long").alias("n_chars"), "fingerprint", "next_fingerprint", edited.alias("edited"),
+        syncmers.shared(F.col("text"), edited, F.col("next_text")).alias("shared"),
     ).withColumn("edited_fingerprint", syncmers.fingerprints(F.col("edited")))
     return made.select(
         "doc_id",
@@ -125,6 +129,8 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         "edited_fingerprint",
         syncmers.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
         syncmers.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
+        F.col("shared")[0].alias("shared_edited"),
+        F.col("shared")[1].alias("shared_next"),
     )
 
 

@@ -5,7 +5,8 @@ pieces inside it lies at its first or last place. That depends on the piece
 alone, so a passage has the same anchors wherever it stands, and an edit moves
 only the anchors it touches. A fingerprint keeps the smallest anchor hash in
 each of a fixed number of bins; the share of equal bins estimates how much of
-two texts is common. Anchors with their positions tell where.
+two texts is common. Anchors that two texts share, with their positions, tell
+where: each is extended to the whole passage around it.
 """
 
 from __future__ import annotations
@@ -87,6 +88,69 @@ def fingerprint(text: str | None) -> str:
     return sketch(anchors(text)[1]).astype(">u2").tobytes().hex()
 
 
+def _agree(a: np.ndarray, b: np.ndarray) -> int:
+    """How many codes two arrays have in common from their start."""
+    n, at, step = min(len(a), len(b)), 0, 64
+    while at < n:
+        end = min(at + step, n)
+        differ = a[at:end] != b[at:end]
+        if differ.any():
+            return at + int(differ.argmax())
+        at, step = end, 2 * step
+    return n
+
+
+def _anchored(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), "<u4"), *anchors(text)
+
+
+def _passages(left: tuple, right: tuple) -> list[tuple[int, int, int]]:
+    """Start and end in the left text, and start in the right one, of the passages that both hold."""
+    (codes, places, hashes), (others, at, keys) = left, right
+    order = np.argsort(keys, kind="stable")
+    first = np.searchsorted(keys[order], hashes)
+    many = np.searchsorted(keys[order], hashes, "right") - first
+    hits = np.flatnonzero(many)
+    found, free = [], np.ones(len(places), bool)
+    # Anchors with one place in the right text come first: they settle the offset of repeated ones around them.
+    for i in hits[np.argsort(many[hits], kind="stable")].tolist():
+        if not free[i]:
+            continue
+        p, q = int(places[i]), int(at[order[first[i]]])
+        ahead = _agree(codes[p:], others[q:])
+        if ahead < min(K, len(codes)):
+            continue
+        back = _agree(codes[:p][::-1], others[:q][::-1])
+        found.append((p - back, p + ahead, q - back))
+        free[np.searchsorted(places, p - back) : np.searchsorted(places, p + ahead - K, "right")] = False
+    return sorted(found)
+
+
+def passages(left: str | None, right: str | None) -> list[tuple[int, int, int]]:
+    """Start and end in the left text, and start in the right one, of each passage that both hold.
+
+    Passages are as long as the texts agree, and have at least one anchor. One
+    that the right text repeats is given at one of its places.
+    """
+    return _passages(_anchored(left), _anchored(right))
+
+
+def shared(left: Column, *right: Column) -> Column:
+    """For each text on the right, an array of the ``passages`` (start, end, other) it shares with the left one."""
+
+    @F.pandas_udf("array<array<struct<start:long,end:long,other:long>>>")
+    def found(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
+        for columns in batches:
+            out = []
+            for text, *others in zip(*columns):
+                own = _anchored(text)
+                rows = [_passages(own, _anchored(o)) for o in others]
+                out.append([[dict(zip(("start", "end", "other"), s)) for s in r] for r in rows])
+            yield pd.Series(out, dtype=object)
+
+    return found(left, *right)
+
+
 def fingerprints(text: Column) -> Column:
     """The fingerprint of each text; null and empty texts have one without anchors."""
 

@@ -165,6 +165,18 @@ def test_anchors_have_their_least_piece_at_an_edge():
     assert syncmers.anchors(text)[0].tolist() == expected
 
 
+def test_a_short_passage_is_found_in_long_texts(spark):
+    rng = random.Random(14)
+    left, right = ("".join(rng.choices("abcdefghijklmnop ", k=100_000)) for _ in range(2))
+    passage = "#" + "".join(rng.choices("abcdefgh é", k=300)) + "#"
+    a, b = left[:70_000] + passage + left[70_000:], right[:20_000] + passage + right[20_000:]
+    table = spark.createDataFrame([(a, b, a), ("ab", "ab", None)], "a string, b string, c string")
+    found = [[[tuple(s) for s in r] for r in row[0]] for row in table.select(syncmers.shared(F.col("a"), F.col("b"), F.col("c"))).collect()]
+    assert len(found[0][0]) == 1 and found[0][1] == [(0, len(a), 0)] and found[1] == [[(0, 2, 0)], []]
+    start, end, other = found[0][0][0]
+    assert start <= 70_000 and end >= 70_302 and a[start:end] == b[other : other + end - start]
+
+
 def test_likeness(spark):
     rng = random.Random(11)
     text, other = ("".join(rng.choices("abcdefgh ", k=2000)) for _ in range(2))
