@@ -26,6 +26,7 @@ from marketlake.plans import skill_reports as R
 from marketlake.session import run_folder, spread_rows
 from marketlake.sources import bronze as B
 from marketlake.sources import feeds
+from marketlake.sources import versions as V
 from marketlake.sources.tables import RECORD_COLUMNS, read_postings, read_table
 
 
@@ -154,9 +155,7 @@ def dictionary_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_skills(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Write the skill rows of every posting (whole-word matching), with placeholder rows, and return them."""
-    path = L.silver_paths(_lake(spark, "skills", lake_root))[config.SILVER_SKILLS_TABLE]
-    L.write_table(_skills(spark, data_dir), path)
-    return L.read_stored(spark, path)
+    return L.replace_table(_skills(spark, data_dir), _lake(spark, "skills", lake_root), L.SKILLS)
 
 
 def extract_skills_lookaround(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,9 +220,7 @@ def approx_distinct_companies_by_month(spark: SparkSession, data_dir: str) -> Da
 
 def _gold(spark: SparkSession, name: str, table: DataFrame, lake_root: str | None) -> DataFrame:
     """Write one gold table, replacing its previous version, and read it back."""
-    path = L.gold_paths(_lake(spark, "gold", lake_root))[name]
-    L.write_table(table, path)
-    return L.read_stored(spark, path)
+    return L.replace_table(table, _lake(spark, "gold", lake_root), name)
 
 
 def gold_top_skills(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
@@ -365,7 +362,7 @@ def city_alias_merge(spark: SparkSession, data_dir: str, lake_root: str | None =
     villes = read_table(spark, data_dir, "villes")
     merged = K.merged_offers_by_city(_silver(spark, data_dir), villes, read_table(spark, data_dir, "alias_villes"))
     L.write_table(merged, f"{root}/offres_par_ville_fusionnee")
-    stored = L.read_stored(spark, f"{root}/offres_par_ville_fusionnee")
+    stored = spark.read.parquet(f"{root}/offres_par_ville_fusionnee")
     share = A.city_remote_share(stored)
     L.write_table(share, f"{root}/city_remote_share")
     L.write_table(A.city_comparison(stored), f"{root}/city_comparison")
@@ -437,7 +434,7 @@ def quarantine_invalid_postings(spark: SparkSession, data_dir: str, lake_root: s
     clean, bad = Q.split_valid(_postings(spark, data_dir))
     L.write_table(clean, f"{root}/offres_valides")
     L.write_table(bad, f"{root}/offres_quarantaine")
-    return Q.quarantine_reasons(L.read_stored(spark, f"{root}/offres_quarantaine"))
+    return Q.quarantine_reasons(spark.read.parquet(f"{root}/offres_quarantaine"))
 
 
 # Bronze --------------------------------------------------------------------
@@ -452,7 +449,7 @@ def feed_quarantine(spark: SparkSession, data_dir: str, lake_root: str | None =
     """Write the deliveries that cannot be landed to a quarantine table and return it."""
     root = _lake(spark, "feed-quarantine", lake_root)
     L.write_table(feeds.quarantine(read_table(spark, data_dir, "flux")), f"{root}/quarantine_flux")
-    return L.read_stored(spark, f"{root}/quarantine_flux")
+    return spark.read.parquet(f"{root}/quarantine_flux")
 
 
 def bronze_partition_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -466,7 +463,7 @@ def bronze_roundtrip(spark: SparkSession, data_dir: str, lake_root: str | None =
     """Write posting records to bronze JSON Lines and read them back."""
     root = _lake(spark, "bronze", lake_root)
     B.write_bronze(B.records_from_rows(_postings(spark, data_dir)), f"{root}/bronze")
-    return B.read_bronze(spark, f"{root}/bronze")
+    return B.read_folder(spark, f"{root}/bronze")
 
 
 def bronze_manifest(
@@ -476,7 +473,7 @@ def bronze_manifest(
     root = _lake(spark, "bronze", lake_root)
     run_time = run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     L.land_existing(spark, _postings(spark, data_dir), root, run_time)
-    return B.read_manifest(spark, f"{root}/bronze_manifest")
+    return B.read_manifest(spark, root)
 
 
 def bronze_consolidate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -506,8 +503,7 @@ def silver_build(spark: SparkSession, data_dir: str, lake_root: str | None = Non
 
 def silver_roundtrip(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Write silver postings as Parquet and read them back."""
-    root = _lake(spark, "lake", lake_root)
-    return L.roundtrip_silver(spark, SV.silver_postings(_postings(spark, data_dir)), f"{root}/silver/offres_clean")
+    return L.replace_table(SV.silver_postings(_postings(spark, data_dir)), _lake(spark, "lake", lake_root), L.POSTINGS)
 
 
 def gold_build(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
@@ -534,7 +530,7 @@ def incremental_refresh(spark: SparkSession, data_dir: str, lake_root: str | Non
     root = _lake(spark, "lake", lake_root)
     ref = read_table(spark, data_dir, "referentiel")
     L.land_existing(spark, _postings(spark, data_dir), root)
-    L.rebuild_silver_partitions(spark, ref, root)
+    L.silver_by_month(spark, ref, root)
     return L.refresh_incremental(spark, read_table(spark, data_dir, "flux"), ref, root)
 
 
@@ -543,7 +539,7 @@ def silver_upsert(spark: SparkSession, data_dir: str, lake_root: str | None = No
     root = _lake(spark, "lake", lake_root)
     ref = read_table(spark, data_dir, "referentiel")
     L.build_silver(spark, _postings(spark, data_dir).select(*RECORD_COLUMNS), ref, root)
-    return L.upsert_silver(spark, read_table(spark, data_dir, "flux"), ref, root, f"{root}/upsert")
+    return L.upsert_silver(spark, read_table(spark, data_dir, "flux"), ref, root)
 
 
 def market_report(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
@@ -551,9 +547,9 @@ def market_report(spark: SparkSession, data_dir: str, lake_root: str | None = No
     root = _lake(spark, "report", lake_root)
     silver_build(spark, data_dir, root)
     L.build_gold(spark, root)
-    gp = L.gold_paths(root)
-    gold = {name: L.read_stored(spark, p) for name, p in gp.items()}
-    silver = L.read_stored(spark, L.silver_paths(root)[config.SILVER_POSTINGS_TABLE])
+    found = V.parts(spark, root)
+    gold = {name: V.read(spark, root, name, found) for name in config.GOLD_TABLES}
+    silver = V.read(spark, root, L.POSTINGS, found)
     villes = read_table(spark, data_dir, "villes")
     share = A.city_remote_share(gold["offres_par_ville"])
     distribution = A.salary_distribution(silver)
@@ -587,6 +583,6 @@ def salary_estimate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     features = M.posting_features(_silver(spark, data_dir, keyed=True), read_table(spark, data_dir, "referentiel"))
     root = run_folder(spark, "model")
     L.write_table(features, f"{root}/features")
-    stored = L.read_stored(spark, f"{root}/features")
+    stored = spark.read.parquet(f"{root}/features")
     model, _ = M.fit(stored)
     return M.estimate_unknown(model, stored)

@@ -1,9 +1,10 @@
-"""Storage jobs of the lake: silver and gold builds, round trips, refresh and upsert.
+"""Storage jobs of the lake: silver and gold builds, refreshes and merges.
 
-Every table is written as Snappy Parquet with ``overwrite``, so a rerun
-replaces a table whole. Jobs that derive one table from another read the
-stored table back, which cuts the lineage: a lost executor recomputes from
-the last written table, never from the raw feed.
+Every job writes new files and then publishes a version of the lake (see
+``marketlake.sources.versions``), so readers never see a half-written table and
+a job that fails leaves everything as it was. Jobs that derive one table from
+another read the stored table back, which cuts the lineage: a lost executor
+recomputes from the last written table, never from the raw feed.
 """
 
 from __future__ import annotations
@@ -19,19 +20,18 @@ from marketlake.plans import silver as SV
 from marketlake.session import spread_rows
 from marketlake.sources import bronze as B
 from marketlake.sources import feeds
+from marketlake.sources import versions as V
 from marketlake.sources.files import read_feed_files, read_skill_dictionary
-from marketlake.sources.tables import POSTING_COLUMNS, RECORD_COLUMNS, with_row_key
+from marketlake.sources.tables import POSTING_COLUMNS, RECORD_COLUMNS
+
+POSTINGS, SKILLS = config.SILVER_POSTINGS_TABLE, config.SILVER_SKILLS_TABLE
+DERIVED_TABLES = (POSTINGS, SKILLS, *config.GOLD_TABLES)
 
 
 def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("compression", "snappy").parquet(path)
 
 
-def read_stored(spark: SparkSession, path: str, keyed: bool = False) -> DataFrame:
-    df = spark.read.parquet(path)
-    return with_row_key(df) if keyed else df
-
-
 def table_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """(table_name, nb_lignes) of stored tables, in the given order."""
     parts = [
@@ -46,59 +46,67 @@ def table_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     return out
 
 
-def silver_paths(lake_root: str) -> dict[str, str]:
-    return {
-        config.SILVER_POSTINGS_TABLE: f"{lake_root}/silver/{config.SILVER_POSTINGS_TABLE}",
-        config.SILVER_SKILLS_TABLE: f"{lake_root}/silver/{config.SILVER_SKILLS_TABLE}",
-    }
-
-
-def gold_paths(lake_root: str) -> dict[str, str]:
-    return {name: f"{lake_root}/gold/{name}" for name in config.GOLD_TABLES}
+def replace_table(df: DataFrame, lake_root: str, name: str) -> DataFrame:
+    """Publish a version of the lake with this table replaced, and read it back."""
+    written = V.write(df, lake_root, name, V.new_run())
+    V.publish(df.sparkSession, lake_root, [written])
+    return V.read(df.sparkSession, lake_root, name, [written])
 
 
-def build_silver(spark: SparkSession, records: DataFrame, referentiel: DataFrame, lake_root: str) -> DataFrame:
-    """Write silver postings, then the skill table computed from the stored postings.
+def write_silver(
+    spark: SparkSession, records: DataFrame, referentiel: DataFrame, lake_root: str, run: str, by_month: bool = False
+) -> list[V.Part]:
+    """Write silver postings, then the skill table computed from the stored postings; nothing is published.
 
-    Fails when there is no input row. Returns the stored silver postings.
+    ``by_month`` stores both by board and month like bronze; ``records`` then
+    needs the partition keys.
     """
-    if records.isEmpty():
-        raise ValueError("no posting record to build silver from")
-    paths = silver_paths(lake_root)
+    keys = V.PARTITION_COLS if by_month else ()
     # Coverage figures are gathered while the table is written, not by another pass.
-    coverage = Observation("silver_coverage")
-    silver = SV.silver_postings(spread_rows(records)).observe(
+    coverage = Observation()
+    silver = SV.clean_postings(spread_rows(records.select(*RECORD_COLUMNS, *keys))).select(*SV.SILVER_COLUMNS, *keys).observe(
         coverage,
         F.count(F.lit(1)).alias("nb_offres"),
         F.count_if(F.col("profil_normalise") == F.lit(config.DEFAULT_PROFILE)).alias("nb_autre_it"),
         F.count_if("salaire_connu").alias("nb_salaire_connu"),
-    )
-    write_table(silver, paths[config.SILVER_POSTINGS_TABLE])
-    write_table(spark.createDataFrame([coverage.get]), f"{lake_root}/silver/run_metrics")
-    stored = spread_rows(read_stored(spark, paths[config.SILVER_POSTINGS_TABLE], keyed=True))
-    write_table(SV.extract_skills(stored, referentiel), paths[config.SILVER_SKILLS_TABLE])
-    return read_stored(spark, paths[config.SILVER_POSTINGS_TABLE])
+    )
+    write = V.write_partitions if by_month else lambda *args: [V.write(*args)]
+    postings = write(silver, lake_root, POSTINGS, run)
+    metrics = V.write(spark.createDataFrame([coverage.get]), lake_root, "run_metrics", run)
+    stored = spread_rows(V.read(spark, lake_root, POSTINGS, postings, keyed=True))
+    skills = SV.extract_skills(stored, referentiel, extra=keys)
+    return [*postings, *write(skills, lake_root, SKILLS, run), metrics]
 
 
-def build_gold(spark: SparkSession, lake_root: str) -> DataFrame:
-    """Write the five gold tables from stored silver; return their row counts."""
-    sp = silver_paths(lake_root)
-    silver = read_stored(spark, sp[config.SILVER_POSTINGS_TABLE])
-    skills = read_stored(spark, sp[config.SILVER_SKILLS_TABLE])
-    paths = gold_paths(lake_root)
-    for name, df in G.build_all(silver, skills).items():
-        write_table(df, paths[name])
-    return table_counts(spark, paths)
+def write_gold(spark: SparkSession, lake_root: str, silver: list[V.Part], run: str) -> list[V.Part]:
+    """Write the five gold tables from stored silver; nothing is published."""
+    postings = V.read(spark, lake_root, POSTINGS, silver).select(*SV.SILVER_COLUMNS)
+    skills = V.read(spark, lake_root, SKILLS, silver).select(*SV.SKILL_COLUMNS)
+    return [V.write(df, lake_root, name, run) for name, df in G.build_all(postings, skills).items()]
 
 
-def roundtrip_silver(spark: SparkSession, silver: DataFrame, path: str) -> DataFrame:
-    write_table(silver, path)
-    return read_stored(spark, path)
+def build_silver(spark: SparkSession, records: DataFrame, referentiel: DataFrame, lake_root: str) -> DataFrame:
+    """Replace silver postings and skills by those of ``records``; returns the stored postings.
+
+    Fails when there is no input row.
+    """
+    if records.isEmpty():
+        raise ValueError("no posting record to build silver from")
+    written = write_silver(spark, records, referentiel, lake_root, V.new_run())
+    V.publish(spark, lake_root, written)
+    return V.read(spark, lake_root, POSTINGS, written)
+
+
+def build_gold(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Replace the five gold tables by those of the stored silver; returns their row counts."""
+    written = write_gold(spark, lake_root, V.parts(spark, lake_root), V.new_run())
+    V.publish(spark, lake_root, written)
+    return V.table_rows(spark, written, config.GOLD_TABLES)
 
 
 def land_existing(spark: SparkSession, records: DataFrame, lake_root: str, run_time: dt.datetime | None = None) -> DataFrame:
     """Land already-received records (the ``offres`` layout) into bronze."""
-    return B.land(spark, B.records_from_rows(spread_rows(records)), lake_root, run_time)
+    return B.land(spark, B.store_records(B.records_from_rows(spread_rows(records))), lake_root, run_time)
 
 
 def refresh(
@@ -110,14 +118,28 @@ def refresh(
 ) -> DataFrame:
     """Land the feed into bronze, then rebuild silver and gold from all of bronze.
 
-    Fails when no feed posting lands or bronze is empty. Returns one row per
-    written table with its row count.
+    All tables change together, in one version of the lake. Fails when no feed
+    posting lands; the lake then stays as it was. Returns one row per derived
+    table with its row count.
     """
-    B.land_feeds(spark, flux, lake_root, run_time)
-    bronze = B.read_bronze(spark, f"{lake_root}/bronze").select(*RECORD_COLUMNS)
-    build_silver(spark, bronze, referentiel, lake_root)
-    build_gold(spark, lake_root)
-    return table_counts(spark, {**silver_paths(lake_root), **gold_paths(lake_root)})
+    bronze, new = B.stage_feeds(spark, spread_rows(flux), lake_root, V.parts(spark, lake_root), run_time)
+    if not new:
+        raise ValueError("no posting could be landed from the feed")
+    return _derive(spark, bronze, referentiel, lake_root)
+
+
+def _derive(spark: SparkSession, bronze: list[V.Part], referentiel: DataFrame, lake_root: str) -> DataFrame:
+    """Publish bronze with the silver and gold tables made from it; returns the derived tables' row counts."""
+    run = V.new_run()
+    silver = write_silver(spark, B.read_bronze(spark, lake_root, bronze), referentiel, lake_root, run)
+    gold = write_gold(spark, lake_root, silver, run)
+    V.publish(spark, lake_root, [*bronze, *silver, *gold])
+    return V.table_rows(spark, silver + gold, DERIVED_TABLES)
+
+
+def rebuild(spark: SparkSession, referentiel: DataFrame, lake_root: str) -> DataFrame:
+    """Rebuild silver and gold from all of bronze, in one version; returns their row counts."""
+    return _derive(spark, [p for p in V.parts(spark, lake_root) if p.table_name == B.BRONZE], referentiel, lake_root)
 
 
 def versions(records: DataFrame, flux: DataFrame) -> DataFrame:
@@ -143,29 +165,18 @@ def latest_of(versions_df: DataFrame) -> DataFrame:
     )
 
 
-def upsert_silver(
-    spark: SparkSession,
-    flux: DataFrame,
-    referentiel: DataFrame,
-    base_root: str,
-    out_root: str,
-) -> DataFrame:
-    """Merge feed postings into the silver postings stored under ``base_root``.
-
-    Keeps the latest version of each id and writes the merged postings and
-    their skill rows as a new silver version under ``out_root`` (a table
-    cannot be overwritten while it is read; the next merge reads this
-    version). Skill rows are copied for ids whose base held exactly one row,
-    kept unchanged; every other merged posting (replaced, new, or repeated in
-    the base) is tagged again. Merging the same feed again, into the same base
-    or into the merged version, yields the same table.
+def upsert_silver(spark: SparkSession, flux: DataFrame, referentiel: DataFrame, lake_root: str) -> DataFrame:
+    """Merge feed postings into the lake's silver postings; returns the merged postings.
+
+    Keeps the latest version of each id. Skill rows are copied for ids whose
+    old table held exactly one row, kept unchanged; every other merged posting
+    (replaced, new, or repeated before) is tagged again. Merging the same feed
+    again leaves the same tables.
     """
-    prev = silver_paths(base_root)
-    old = read_stored(spark, prev[config.SILVER_POSTINGS_TABLE])
-    merged = SV.silver_postings(latest_of(versions(old.select(*RECORD_COLUMNS), flux)))
-    paths = silver_paths(out_root)
-    write_table(merged, paths[config.SILVER_POSTINGS_TABLE])
-    stored = spread_rows(read_stored(spark, paths[config.SILVER_POSTINGS_TABLE], keyed=True))
+    before, run = V.parts(spark, lake_root), V.new_run()
+    old = V.read(spark, lake_root, POSTINGS, before)
+    merged = V.write(SV.silver_postings(latest_of(versions(old.select(*RECORD_COLUMNS), flux))), lake_root, POSTINGS, run)
+    stored = spread_rows(V.read(spark, lake_root, POSTINGS, [merged], keyed=True))
     # Skill rows can be copied when the base held this id exactly once, with
     # the same receipt time and file as the kept version.
     same = ["id_offre", "recu_le", "fichier_source"]
@@ -174,91 +185,34 @@ def upsert_silver(
     ).where(F.col("_n") == 1).select(*same)
     copied_ids = stored.join(single, same, "left_semi").select("id_offre")
     retag = stored.join(copied_ids, "id_offre", "left_anti")
-    old_skills = read_stored(spark, prev[config.SILVER_SKILLS_TABLE])
+    old_skills = V.read(spark, lake_root, SKILLS, before).select(*SV.SKILL_COLUMNS)
     skills = old_skills.join(copied_ids, "id_offre", "left_semi").unionByName(SV.extract_skills(retag, referentiel))
-    write_table(skills, paths[config.SILVER_SKILLS_TABLE])
-    return read_stored(spark, paths[config.SILVER_POSTINGS_TABLE])
+    V.publish(spark, lake_root, [merged, V.write(skills, lake_root, SKILLS, run)])
+    return V.read(spark, lake_root, POSTINGS, [merged])
 
 
-def register_views(spark: SparkSession, lake_root: str) -> list[str]:
-    """Register stored silver and gold tables as temporary views for ad hoc SQL; returns their names."""
-    names = []
-    for name, path in {**silver_paths(lake_root), **gold_paths(lake_root)}.items():
-        spark.read.parquet(path).createOrReplaceTempView(name)
-        names.append(name)
+def register_views(spark: SparkSession, lake_root: str, version: int | None = None) -> list[str]:
+    """Register the silver and gold tables of a version as temporary views for ad hoc SQL; returns their names."""
+    found = V.parts(spark, lake_root, version)
+    names = [n for n in DERIVED_TABLES if any(p.table_name == n for p in found)]
+    for name in names:
+        V.read(spark, lake_root, name, found).createOrReplaceTempView(name)
     return names
 
 
 def refresh_from_files(spark: SparkSession, feed_folder: str, dictionary_path: str, lake_root: str) -> DataFrame:
     """Land the JSON feed files under ``feed_folder`` and rebuild silver and gold in ``lake_root``.
 
-    The dictionary is the JSON skill dictionary file. Fails when no feed
-    posting lands or bronze is empty. Returns one row per written table.
+    The dictionary is the JSON skill dictionary file. Fails when a path is
+    missing or no feed posting lands. Returns one row per derived table.
     """
     return refresh(spark, read_feed_files(spark, feed_folder), read_skill_dictionary(spark, dictionary_path), lake_root)
 
 
-def partitioned_silver_paths(lake_root: str) -> dict[str, str]:
-    return {
-        config.SILVER_POSTINGS_TABLE: f"{lake_root}/silver_by_month/{config.SILVER_POSTINGS_TABLE}",
-        config.SILVER_SKILLS_TABLE: f"{lake_root}/silver_by_month/{config.SILVER_SKILLS_TABLE}",
-    }
-
-
-def _write_partitions(df: DataFrame, path: str) -> None:
-    """Replace the board/month partitions present in ``df``; few files per partition, large months split."""
-    (
-        df.hint("rebalance", *B.PARTITION_COLS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("compression", "snappy")
-        .partitionBy(*B.PARTITION_COLS)
-        .parquet(path)
-    )
-
-
-# A refresh names the partitions it rewrites in a partition filter when they
-# are at most this many (boards x months); beyond that a semi-join is used.
-MAX_LISTED_PARTITIONS = 10_000
-
-
-def _only_partitions(df: DataFrame, touched: DataFrame | None) -> DataFrame:
-    """Rows of ``df`` in the touched (source_key, month_key) partitions.
-
-    The touched keys are listed into a filter on the partition columns, which
-    Spark applies while listing folders, so untouched partitions are never
-    read. Their number is bounded by boards x months; above a checked bound
-    the rows are selected by a semi-join instead.
-    """
-    if touched is None:
-        return df
-    keys = touched.select(*B.PARTITION_COLS).distinct()
-    listed = keys.limit(MAX_LISTED_PARTITIONS + 1).collect()
-    if len(listed) > MAX_LISTED_PARTITIONS:
-        same = [F.coalesce(df[k], F.lit("")) == keys[k] for k in B.PARTITION_COLS]
-        return df.join(keys, same, "left_semi")
-    wanted = [F.struct(*[F.lit(r[k]).alias(k) for k in B.PARTITION_COLS]) for r in listed]
-    # An empty key is stored as the default partition, which reads back as null.
-    return df.where(F.struct(*[F.coalesce(F.col(k), F.lit("")).alias(k) for k in B.PARTITION_COLS]).isin(*wanted))
-
-
-def rebuild_silver_partitions(
-    spark: SparkSession, referentiel: DataFrame, lake_root: str, touched: DataFrame | None = None
-) -> None:
-    """Re-derive silver postings and skills for the given bronze partitions (all when ``touched`` is None).
-
-    Silver is stored by board and month like bronze, and only the partitions
-    in ``touched`` (source_key, month_key) are read and rewritten, so a
-    refresh costs what the feed touched, not the whole history.
-    """
-    paths = partitioned_silver_paths(lake_root)
-    keys = list(B.PARTITION_COLS)
-    bronze = _only_partitions(B.read_bronze(spark, f"{lake_root}/bronze"), touched)
-    silver = SV.clean_postings(bronze.select(*RECORD_COLUMNS, *keys)).select(*SV.SILVER_COLUMNS, *keys)
-    _write_partitions(silver, paths[config.SILVER_POSTINGS_TABLE])
-    stored = _only_partitions(read_stored(spark, paths[config.SILVER_POSTINGS_TABLE], keyed=True), touched)
-    skills = SV.extract_skills(spread_rows(stored), referentiel, extra=tuple(keys))
-    _write_partitions(skills, paths[config.SILVER_SKILLS_TABLE])
+def silver_by_month(spark: SparkSession, referentiel: DataFrame, lake_root: str) -> None:
+    """Rebuild silver from all of bronze, stored by board and month like bronze."""
+    written = write_silver(spark, B.read_bronze(spark, lake_root), referentiel, lake_root, V.new_run(), by_month=True)
+    V.publish(spark, lake_root, written)
 
 
 def refresh_incremental(
@@ -268,17 +222,19 @@ def refresh_incremental(
     lake_root: str,
     run_time: dt.datetime | None = None,
 ) -> DataFrame:
-    """Land the feed, re-derive silver for the touched partitions only, and rebuild gold.
+    """Land the feed, derive silver again for the partitions that it touched, and rebuild gold.
 
-    Gives the same silver and gold contents as ``refresh`` (which rebuilds
-    silver from all of bronze); silver is kept partitioned by board and month.
+    Gives the same silver and gold contents as ``refresh``, at a cost that
+    follows the feed instead of the whole history. Silver is kept by board and
+    month; a lake whose silver is not is derived in full the first time.
     """
-    touched = B.land_feeds(spark, flux, lake_root, run_time)
-    rebuild_silver_partitions(spark, referentiel, lake_root, touched)
-    paths = partitioned_silver_paths(lake_root)
-    silver = read_stored(spark, paths[config.SILVER_POSTINGS_TABLE]).select(*SV.SILVER_COLUMNS)
-    skills = read_stored(spark, paths[config.SILVER_SKILLS_TABLE]).select(*SV.SKILL_COLUMNS)
-    gold = gold_paths(lake_root)
-    for name, df in G.build_all(silver, skills).items():
-        write_table(df, gold[name])
-    return table_counts(spark, {**paths, **gold})
+    old, run = V.parts(spark, lake_root), V.new_run()
+    bronze, new = B.stage_feeds(spark, spread_rows(flux), lake_root, old, run_time)
+    if not new:
+        raise ValueError("no posting could be landed from the feed")
+    kept = [p for p in old if p.table_name in (POSTINGS, SKILLS) and p.source_key is not None]
+    records = B.read_bronze(spark, lake_root, new if kept else bronze)
+    silver = V.with_replaced(kept, write_silver(spark, records, referentiel, lake_root, run, by_month=True))
+    gold = write_gold(spark, lake_root, silver, run)
+    V.publish(spark, lake_root, [*bronze, *silver, *gold])
+    return V.table_rows(spark, silver + gold, DERIVED_TABLES)

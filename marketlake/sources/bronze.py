@@ -1,27 +1,30 @@
 """Bronze layer: raw posting records as JSON Lines, partitioned by board and month.
 
-Layout: ``<bronze>/source_key=<board>/month_key=<YYYY_MM>/part-*.txt.snappy``. Each
-line is one record ``{"fichier_source": ..., "recu_le": ..., "offre": {...}}``
-where ``offre`` is the posting exactly as delivered, unknown keys included.
-A run replaces only the partitions it writes (dynamic partition overwrite),
-so re-running a landing is idempotent and untouched months stay as they were.
-A manifest table beside bronze records, per partition and origin file, how
-many records landed and when.
+Layout: ``<lake>/bronze/run=<run>/source_key=<board>/month_key=<YYYY_MM>/part-*.txt.snappy``.
+Each line is one record ``{"fichier_source": ..., "recu_le": ..., "offre": {...}}``.
+``offre`` holds every key and value of the posting as delivered; the order of
+its keys, white space and the spelling of numbers (``1.10``, ``1e5``) may differ.
+
+A landing writes to a folder of its own and then publishes a version of the lake
+that holds it. Until then readers see the old version, so a landing that stops
+part-way changes nothing and can be run again. A batch landing replaces the
+partitions that earlier batches wrote; a stream only adds, and no batch replaces
+what it added. A delivery landed both ways therefore counts twice. A manifest beside bronze records, per partition
+and origin file, how many records landed and when.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlake.functions import cleaning as C
-from marketlake.session import spread_rows
+from marketlake.session import run_folder, spread_rows
 from marketlake.sources import feeds
+from marketlake.sources import versions as V
 from marketlake.sources.tables import POSTING_COLUMNS, POSTING_SCHEMA
 
 TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -36,7 +39,12 @@ BRONZE_SCHEMA = T.StructType(
         T.StructField("month_key", T.StringType()),
     ]
 )
-PARTITION_COLS = ("source_key", "month_key")
+PARTITION_COLS = V.PARTITION_COLS
+_LINES = T.StructType([T.StructField("value", T.StringType()), *BRONZE_SCHEMA.fields[-2:]])
+BRONZE = "bronze"
+MANIFEST = "bronze_manifest"
+QUARANTINE = "quarantine_flux"
+ADDED = "-ajout"  # ends the names of runs that no batch landing replaces
 # Bronze text files are compressed; Snappy cuts JSON Lines about 4x and makes
 # writing and reading faster than plain text.
 BRONZE_COMPRESSION = "snappy"
@@ -71,17 +79,21 @@ def records_from_rows(rows: DataFrame) -> DataFrame:
 
 def records_from_feeds(flux: DataFrame) -> DataFrame:
     """Bronze lines and keys of every posting of every landable delivery."""
-    raw = feeds.raw_postings(flux)
+    return _feed_records(feeds.raw_postings(flux))
+
+
+def _feed_records(raw: DataFrame, *more: str) -> DataFrame:
     typed = feeds.typed_posting(F.col("brut"))
     return raw.select(
         record_line(F.to_json("brut"), F.col("fichier"), F.col("recu_le")).alias("value"),
         F.col("fichier").alias("fichier_source"),
         *[v.alias(k) for k, v in partition_keys(typed["source"], typed["date_publication"]).items()],
+        *more,
     )
 
 
-def write_bronze(records: DataFrame, bronze_path: str) -> None:
-    """Write record lines, replacing only the partitions present in ``records``.
+def write_bronze(records: DataFrame, path: str) -> None:
+    """Write record lines to a folder, replacing only the partitions present in ``records``.
 
     A rebalance on the partition keys gives each task few partitions to write
     (few files), while adaptive execution splits any partition that holds a
@@ -94,39 +106,19 @@ def write_bronze(records: DataFrame, bronze_path: str) -> None:
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", BRONZE_COMPRESSION)
         .partitionBy(*PARTITION_COLS)
-        .text(bronze_path)
+        .text(path)
     )
 
 
-def streamed_path(bronze_path: str) -> str:
-    """Where postings landed by a stream lie, beside those landed in batches.
+def read_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Typed records of one bronze folder: the 17 posting fields, fichier_source, recu_le and both keys."""
+    return _typed(spark.read.schema(BRONZE_SCHEMA).options(**JSON_OPTIONS).json(path))
 
-    A stream keeps a log of its files that hides all others in its folder, so
-    the two kinds of landing never share one.
-    """
-    return f"{bronze_path}_flux_continu"
-
-
-def _stored(spark: SparkSession, bronze_path: str) -> DataFrame:
-    """Records of both kinds of landing; one of them may not exist yet."""
-    found = []
-    for path in (bronze_path, streamed_path(bronze_path)):
-        try:
-            found.append(spark.read.schema(BRONZE_SCHEMA).options(**JSON_OPTIONS).json(path))
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-    if not found:
-        raise FileNotFoundError(f"no bronze records under {bronze_path}")
-    return found[0] if len(found) == 1 else found[0].unionByName(found[1])
-
-
-def read_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
-    """Typed records of bronze: the 17 posting fields, fichier_source, recu_le and both keys."""
-    df = _stored(spark, bronze_path)
+
+def _typed(stored: DataFrame) -> DataFrame:
     # Keys are never null when written, but an empty key is stored as the
     # default partition and reads back as null: map it back to ''.
-    return df.select(
+    return stored.select(
         *[F.col("offre")[c].alias(c) for c in POSTING_COLUMNS],
         "fichier_source",
         "recu_le",
@@ -134,6 +126,22 @@ def read_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
     )
 
 
+def _stored(spark: SparkSession, lake_root: str, found: list[V.Part], schema: T.StructType) -> DataFrame:
+    """Bronze lines of the listed partitions, read with ``schema``."""
+    own = [p for p in found if p.table_name == BRONZE]
+    schema = T.StructType([*schema.fields, T.StructField("run", T.StringType())])
+    reader = spark.read.schema(schema).option("basePath", f"{lake_root}/{BRONZE}")
+    paths = V.paths(lake_root, own, BRONZE)
+    stored = reader.options(**JSON_OPTIONS).json(paths) if "offre" in schema.names else reader.text(paths)
+    return V.only(stored, own)
+
+
+def read_bronze(spark: SparkSession, lake_root: str, found: list[V.Part] | None = None) -> DataFrame:
+    """Typed records of a lake's bronze in the current version, or in the one that ``found`` describes."""
+    found = V.parts(spark, lake_root) if found is None else found
+    return _typed(_stored(spark, lake_root, found, BRONZE_SCHEMA))
+
+
 def manifest(records: DataFrame, run_time: dt.datetime) -> DataFrame:
     """Per partition and origin file: record count and the run's ingestion time."""
     return (
@@ -149,63 +157,104 @@ def manifest(records: DataFrame, run_time: dt.datetime) -> DataFrame:
     )
 
 
-def write_manifest(manifest_df: DataFrame, manifest_path: str) -> None:
-    """Write manifest rows, clustered so that each bronze partition gets one manifest file."""
-    (
-        manifest_df.repartition(*PARTITION_COLS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITION_COLS)
-        .parquet(manifest_path)
-    )
-
+def read_manifest(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Per partition and origin file of the current bronze: record count and time of the landing."""
+    own = [p for p in V.parts(spark, lake_root) if p.table_name == BRONZE]
+    folders = V.paths(lake_root, [p._replace(table_name=MANIFEST) for p in own], MANIFEST)
+    return V.only(spark.read.option("basePath", f"{lake_root}/{MANIFEST}").parquet(*folders), own).drop("run")
 
-def read_manifest(spark: SparkSession, manifest_path: str) -> DataFrame:
-    df = spark.read.parquet(manifest_path)
-    # An empty key is stored as the default partition, which reads back as null.
-    keys = [F.coalesce(F.col(k).cast("string"), F.lit("")).alias(k) for k in PARTITION_COLS]
-    return df.select("partition", *keys, "source_fichier", "nb_offres", "date_ingestion")
 
+def stage(
+    spark: SparkSession, records: DataFrame, lake_root: str, old: list[V.Part], run_time: dt.datetime | None = None, add: bool = False
+) -> tuple[list[V.Part], list[V.Part]]:
+    """Write records and their manifest to the lake without publishing them.
 
-def land(
-    spark: SparkSession,
-    records: DataFrame,
-    lake_root: str,
-    run_time: dt.datetime | None = None,
-) -> DataFrame:
-    """Land bronze records and their manifest; return one row per partition written.
+    ``records`` is read several times, so it should be a stored table. With
+    ``add`` the records join those of their partitions; otherwise they replace
+    those of earlier batches. Returns the partitions of the new bronze, and those written.
+    """
+    run_time = run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    old = [p for p in old if p.table_name == BRONZE]
+    run = V.new_run() + (ADDED if add else "")
+    V.write(manifest(records, run_time), lake_root, MANIFEST, run)
+    counts = spark.read.parquet(V.run_path(lake_root, MANIFEST, run)).groupBy(*PARTITION_COLS).agg(F.sum("nb_offres"))
+    new = [V.Part(BRONZE, run, *row) for row in counts.collect()]
+    write_bronze(records, V.run_path(lake_root, BRONZE, run))
+    added = old if add else [p for p in old if p.run.endswith(ADDED)]
+    return added + V.with_replaced([p for p in old if p not in added], new), new
+
+
+def merge_small_runs(spark: SparkSession, lake_root: str, found: list[V.Part]) -> list[V.Part]:
+    """Bronze partitions once the small runs that landings added are one; nothing is published."""
+    small = V.small_runs(p for p in found if p.table_name == BRONZE and p.run.endswith(ADDED))
+    if not small:
+        return found
+    lines = _stored(spark, lake_root, small, _LINES)
+    origin = F.get_json_object("value", "$.fichier_source").alias("fichier_source")
+    keys = [F.coalesce(F.col(k), F.lit("")).alias(k) for k in PARTITION_COLS]
+    _, merged = stage(spark, store_records(lines.select("value", origin, *keys)), lake_root, [], add=True)
+    return [p for p in found if p not in small] + merged
+
+
+def land(spark: SparkSession, records: DataFrame, lake_root: str, run_time: dt.datetime | None = None) -> DataFrame:
+    """Land stored bronze records and their manifest; return one row per partition written.
 
     Columns of the result: source_key, month_key, nb_offres.
     """
-    run_time = run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    records = records.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_bronze(records, f"{lake_root}/bronze")
-        write_manifest(manifest(records, run_time), f"{lake_root}/bronze_manifest")
-    finally:
-        records.unpersist()
-    written = read_manifest(spark, f"{lake_root}/bronze_manifest").where(
-        F.col("date_ingestion") == F.lit(run_time).cast("timestamp")
-    )
-    return written.groupBy(*PARTITION_COLS).agg(F.sum("nb_offres").cast("long").alias("nb_offres"))
+    bronze, new = stage(spark, records, lake_root, V.parts(spark, lake_root), run_time)
+    V.publish(spark, lake_root, bronze)
+    return landed(spark, new)
+
+
+def landed(spark: SparkSession, new: list[V.Part]) -> DataFrame:
+    rows = [(p.source_key, p.month_key, p.nb_lignes) for p in new]
+    return spark.createDataFrame(rows, "source_key string, month_key string, nb_offres long")
+
 
+def store_records(records: DataFrame) -> DataFrame:
+    """Records written to the shared run folder, so that they are derived once and survive lost executors."""
+    path = run_folder(records.sparkSession, "landing")
+    records.write.parquet(path)
+    return records.sparkSession.read.schema(records.schema).parquet(path)
 
-def land_feeds(
+
+def stage_feeds(
     spark: SparkSession,
     flux: DataFrame,
     lake_root: str,
+    old: list[V.Part],
     run_time: dt.datetime | None = None,
-) -> DataFrame:
-    """Land every landable delivery into bronze and list the others in a quarantine table."""
-    flux = spread_rows(flux)
+    add: bool = False,
+) -> tuple[list[V.Part], list[V.Part]]:
+    """Like ``stage``, for every landable delivery; the others join the quarantine table.
+
+    Returns the partitions of bronze and the runs of the quarantine table, and
+    the bronze partitions written: none if the feed holds no posting.
+    """
     run_time = run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    rejected = feeds.quarantine(flux).withColumn("date_ingestion", F.lit(run_time).cast("timestamp"))
-    # Earlier runs' rejected deliveries stay until someone has repaired them.
-    rejected.write.mode("append").parquet(f"{lake_root}/quarantine_flux")
-    records = records_from_feeds(flux)
+    both = store_records(_feed_records(feeds.postings_and_rejects(flux), "raison", "recu_le"))
+    # Rejected deliveries stay listed until someone has repaired them.
+    rejected = both.where("raison is not null").select(
+        F.col("fichier_source").alias("fichier"), "recu_le", "raison", F.lit(run_time).cast("timestamp").alias("date_ingestion")
+    )
+    quarantine = [p for p in old if p.table_name == QUARANTINE] + [V.write(rejected, lake_root, QUARANTINE, V.new_run())]
+    records = both.where("raison is null").select("value", "fichier_source", *PARTITION_COLS)
     if records.isEmpty():
+        return [p for p in old if p.table_name == BRONZE] + quarantine, []
+    bronze, new = stage(spark, records, lake_root, old, run_time, add)
+    return bronze + quarantine, new
+
+
+def land_feeds(spark: SparkSession, flux: DataFrame, lake_root: str, run_time: dt.datetime | None = None) -> DataFrame:
+    """Land every landable delivery into bronze and list the others in a quarantine table.
+
+    Fails, and leaves the lake as it was, when no posting could be landed.
+    """
+    bronze, new = stage_feeds(spark, spread_rows(flux), lake_root, V.parts(spark, lake_root), run_time)
+    if not new:
         raise ValueError("no posting could be landed from the feed")
-    return land(spark, records, lake_root, run_time)
+    V.publish(spark, lake_root, bronze)
+    return landed(spark, new)
 
 
 def consolidate(offres: DataFrame, flux: DataFrame) -> DataFrame:
