@@ -11,18 +11,24 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketlake import config
 from marketlake.functions import cleaning as C
 from marketlake.operators import skills as S
 from marketlake.plans import analyses as A
+from marketlake.plans import companies as E
+from marketlake.plans import feed_reports as FR
 from marketlake.plans import gold as G
+from marketlake.plans import history as H
 from marketlake.plans import lake as L
 from marketlake.plans import markets as K
 from marketlake.plans import model as M
+from marketlake.plans import profiles as P
 from marketlake.plans import quality as Q
 from marketlake.plans import silver as SV
 from marketlake.plans import skill_reports as R
+from marketlake.plans.skill_stacks import skill_stacks as mine_skill_stacks
 from marketlake.session import run_folder, spread_rows
 from marketlake.sources import bronze as B
 from marketlake.sources import feeds
@@ -200,6 +206,11 @@ def skill_pair_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.skill_pair_cooccurrence(_skills(spark, data_dir, keep_key=True))
 
 
+def skill_stacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of three or more skills that postings of a profile often ask for together."""
+    return mine_skill_stacks(_skills(spark, data_dir))
+
+
 def approx_skill_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct postings per skill."""
     return R.approx_skill_reach(_skills(spark, data_dir))
@@ -380,6 +391,31 @@ def open_postings_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.open_postings(_silver(spark, data_dir))
 
 
+def salary_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pay per quarter for an unchanging mix of profiles and experience, per profile and overall."""
+    return K.salary_index(_silver(spark, data_dir))
+
+
+def hiring_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spells of each company's postings without a long pause."""
+    return E.hiring_waves(_silver(spark, data_dir))
+
+
+def hiring_reach_spans(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Store a sketch of hiring companies per month and profile; estimate their number over longer spans from it."""
+    return E.companies_over_spans(L.replace_table(E.monthly_companies(_silver(spark, data_dir)), _lake(spark, "reach", lake_root), "entreprises_par_mois"))
+
+
+def company_name_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The register's name for every recruiter account, allowing for typing errors."""
+    return E.match_names(read_table(spark, data_dir, "comptes_recruteurs"), read_table(spark, data_dir, "entreprises"))
+
+
+def posting_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validity periods of each posting's pay, remote policy and expiry."""
+    return H.posting_history(_postings(spark, data_dir))
+
+
 # Quality -------------------------------------------------------------------
 
 
@@ -445,6 +481,19 @@ def feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.scan(read_table(spark, data_dir, "flux"))
 
 
+def feed_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields that feed postings carry per month of receipt, with their JSON types."""
+    return FR.field_drift(read_table(spark, data_dir, "flux"))
+
+
+def silver_extra_fields(
+    spark: SparkSession, data_dir: str, further: StructType = StructType().add("salaire_devise", "string"), lake_root: str | None = None
+) -> DataFrame:
+    """Write silver postings of the feed with further fields that the caller declares, and return them."""
+    rows = feeds.scan(spread_rows(read_table(spark, data_dir, "flux")), further)
+    return L.replace_table(SV.with_derived(rows), _lake(spark, "feed-silver", lake_root), "offres_flux")
+
+
 def feed_quarantine(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Write the deliveries that cannot be landed to a quarantine table and return it."""
     root = _lake(spark, "feed-quarantine", lake_root)
@@ -534,6 +583,18 @@ def incremental_refresh(spark: SparkSession, data_dir: str, lake_root: str | Non
     return L.refresh_incremental(spark, read_table(spark, data_dir, "flux"), ref, root)
 
 
+def lake_versions(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Publish a lake built from the landed records, then one refreshed with the feed; list both versions."""
+    root = _lake(spark, "lake", lake_root)
+    ref = read_table(spark, data_dir, "referentiel")
+    L.start(spark, _postings(spark, data_dir), ref, root)
+    try:
+        L.refresh(spark, read_table(spark, data_dir, "flux"), ref, root)
+    except B.NothingLanded:
+        pass  # the first version stays the current one
+    return V.history(spark, root).where(F.col("table_name").isin(B.BRONZE, *L.DERIVED_TABLES))
+
+
 def silver_upsert(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Silver from the landed records, then merge the feed's postings by id (latest version wins)."""
     root = _lake(spark, "lake", lake_root)
@@ -586,3 +647,12 @@ def salary_estimate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = spark.read.parquet(f"{root}/features")
     model, _ = M.fit(stored)
     return M.estimate_unknown(model, stored)
+
+
+def suggest_profiles(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Suggest a profile for every posting from its texts; how often that is right is written beside."""
+    silver = _silver(spark, data_dir)
+    root = _lake(spark, "profiles", lake_root)
+    suggested = L.replace_table(P.suggest(silver, P.fit(silver)), root, "profils_suggeres")
+    L.replace_table(P.held_out_accuracy(suggested), root, "justesse_profils")
+    return suggested

@@ -124,7 +124,7 @@ def refresh(
     """
     bronze, new = B.stage_feeds(spark, spread_rows(flux), lake_root, V.parts(spark, lake_root), run_time)
     if not new:
-        raise ValueError("no posting could be landed from the feed")
+        raise B.NothingLanded("no posting could be landed from the feed")
     return _derive(spark, bronze, referentiel, lake_root)
 
 
@@ -137,6 +137,12 @@ def _derive(spark: SparkSession, bronze: list[V.Part], referentiel: DataFrame, l
     return V.table_rows(spark, silver + gold, DERIVED_TABLES)
 
 
+def start(spark: SparkSession, records: DataFrame, referentiel: DataFrame, lake_root: str) -> DataFrame:
+    """Fill a lake with already-received records and all tables made from them, in one version."""
+    bronze, _ = B.stage(spark, B.store_records(B.records_from_rows(spread_rows(records))), lake_root, V.parts(spark, lake_root))
+    return _derive(spark, bronze, referentiel, lake_root)
+
+
 def rebuild(spark: SparkSession, referentiel: DataFrame, lake_root: str) -> DataFrame:
     """Rebuild silver and gold from all of bronze, in one version; returns their row counts."""
     return _derive(spark, [p for p in V.parts(spark, lake_root) if p.table_name == B.BRONZE], referentiel, lake_root)
@@ -200,13 +206,15 @@ def register_views(spark: SparkSession, lake_root: str, version: int | None = No
     return names
 
 
-def refresh_from_files(spark: SparkSession, feed_folder: str, dictionary_path: str, lake_root: str) -> DataFrame:
+def refresh_from_files(
+    spark: SparkSession, feed_folder: str, dictionary_path: str, lake_root: str, pattern: str = "*.json"
+) -> DataFrame:
     """Land the JSON feed files under ``feed_folder`` and rebuild silver and gold in ``lake_root``.
 
-    The dictionary is the JSON skill dictionary file. Fails when a path is
+    File names have to match ``pattern``. The dictionary is the JSON skill dictionary file. Fails when a path is
     missing or no feed posting lands. Returns one row per derived table.
     """
-    return refresh(spark, read_feed_files(spark, feed_folder), read_skill_dictionary(spark, dictionary_path), lake_root)
+    return refresh(spark, read_feed_files(spark, feed_folder, pattern), read_skill_dictionary(spark, dictionary_path), lake_root)
 
 
 def silver_by_month(spark: SparkSession, referentiel: DataFrame, lake_root: str) -> None:
@@ -231,7 +239,7 @@ def refresh_incremental(
     old, run = V.parts(spark, lake_root), V.new_run()
     bronze, new = B.stage_feeds(spark, spread_rows(flux), lake_root, old, run_time)
     if not new:
-        raise ValueError("no posting could be landed from the feed")
+        raise B.NothingLanded("no posting could be landed from the feed")
     kept = [p for p in old if p.table_name in (POSTINGS, SKILLS) and p.source_key is not None]
     records = B.read_bronze(spark, lake_root, new if kept else bronze)
     silver = V.with_replaced(kept, write_silver(spark, records, referentiel, lake_root, run, by_month=True))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlake import config
 from marketlake.functions import cleaning as C
 
 
@@ -108,3 +109,40 @@ def open_postings(silver: DataFrame) -> DataFrame:
     companies = _open_by_day(periods, "entreprise", "nb_entreprises")
     postings = _open_by_day(periods.withColumn("id", F.concat(F.lit("#"), "id_offre")), "id", "nb_offres")
     return postings.join(companies, ["jour", "profil"], "left").select("jour", "profil", "nb_offres", F.coalesce("nb_entreprises", F.lit(0)).alias("nb_entreprises"))
+
+
+def salary_index(silver: DataFrame, base_year: str = "2023") -> DataFrame:
+    """Offered pay per quarter for the mix of profiles and experience of the base year (100 = base year).
+
+    Columns: profil (null over all profiles), trimestre, indice, nb_offres,
+    couverture_pct (share of the base year's postings whose profile and band
+    are also hired for in the quarter).
+    """
+    month = C.month_key("date_publication")
+    cells = (
+        silver.where(F.col("salaire_connu") & F.col("experience_min_ans").isNotNull())
+        .where((F.col("profil_normalise") != config.DEFAULT_PROFILE) & (month != config.UNKNOWN_MONTH_KEY))
+        .select(
+            F.col("profil_normalise").alias("profil"),
+            C.experience_band("experience_min_ans").alias("tranche"),
+            F.substring(month, 1, 4).alias("annee"),
+            F.concat(F.substring(month, 1, 4), F.lit("-Q"), F.ceil(F.substring(month, 6, 2).cast("int") / 3).cast("string")).alias("trimestre"),
+            "salaire_median_mad",
+        )
+        .groupBy("profil", "tranche", "annee", "trimestre")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("salaire_median_mad").cast("decimal(20,4)")).alias("total"))
+    )
+    base = cells.where(F.col("annee") == base_year).groupBy("profil", "tranche").agg(F.sum("n").alias("w"), F.sum("total").alias("base"))
+    pay = lambda total, n: F.col(total).cast("double") / F.col(n)
+    # Levels: each profile, and all together.
+    levels = lambda df: df.withColumn("niveau", F.explode(F.array("profil", F.lit(None).cast("string")))).drop("profil")
+    everywhere = levels(base).groupBy(F.col("niveau").alias("_niveau")).agg(F.sum("w").alias("all_w"))
+    matched = levels(cells.join(base, ["profil", "tranche"]))
+    index = matched.groupBy("niveau", "trimestre").agg(
+        (100 * F.sum(F.col("w") * pay("total", "n")) / F.sum(F.col("w") * pay("base", "w"))).alias("indice"),
+        F.sum("n").alias("nb_offres"),
+        F.sum("w").alias("_w"),
+    )
+    return index.join(everywhere, F.col("niveau").eqNullSafe(F.col("_niveau"))).select(
+        F.col("niveau").alias("profil"), "trimestre", "indice", "nb_offres", (100 * F.col("_w") / F.col("all_w")).alias("couverture_pct")
+    )

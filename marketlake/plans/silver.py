@@ -45,6 +45,11 @@ def clean_postings(df: DataFrame) -> DataFrame:
     return df.select(*RECORD_COLUMNS, *extra, *[cols[c].alias(c) for c in DERIVED_COLUMNS])
 
 
+def with_derived(df: DataFrame) -> DataFrame:
+    """Any table with the posting fields, all columns kept, then the eight derived columns."""
+    return df.select("*", *[column.alias(name) for name, column in derived_columns(df).items()])
+
+
 def silver_postings(df: DataFrame) -> DataFrame:
     """Silver postings with exactly the published columns."""
     return clean_postings(df).select(*SILVER_COLUMNS)

@@ -50,6 +50,10 @@ ADDED = "-ajout"  # ends the names of runs that no batch landing replaces
 BRONZE_COMPRESSION = "snappy"
 
 
+class NothingLanded(ValueError):
+    """A feed without a single posting to land."""
+
+
 def partition_keys(source: Column, date_publication: Column) -> dict[str, Column]:
     return {"source_key": C.source_key(source), "month_key": C.month_key(date_publication)}
 
@@ -252,7 +256,7 @@ def land_feeds(spark: SparkSession, flux: DataFrame, lake_root: str, run_time: d
     """
     bronze, new = stage_feeds(spark, spread_rows(flux), lake_root, V.parts(spark, lake_root), run_time)
     if not new:
-        raise ValueError("no posting could be landed from the feed")
+        raise NothingLanded("no posting could be landed from the feed")
     V.publish(spark, lake_root, bronze)
     return landed(spark, new)
 
