@@ -18,7 +18,7 @@ import numpy as np
 LOOKALIKES = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "£": "l",
-}
+}
 SEPARATORS = " .-_*~"
 
 # Symbols of the character model: 0 is anything but a letter, then a-z, then

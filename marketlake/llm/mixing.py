@@ -61,7 +61,7 @@ def balance(sizes: DataFrame, targets: DataFrame, cap: float) -> DataFrame:
     state = totals.join(targets.select(F.col("source").alias("_s"), "target"), F.col("source").eqNullSafe(F.col("_s"))).select(
         "source", "target", (F.greatest("words", F.lit(1)) / F.col("docs")).alias("scale"),
         F.lit(0.0).alias("tilt"), F.lit(-1e3).alias("low"), F.lit(1e3).alias("high"), F.lit(False).alias("done"),
-    )
+    )
     length = F.col("size") / F.col("scale")
     rate = F.least(F.lit(float(cap)), F.exp(F.least(F.col("tilt") * length, F.lit(50.0))))
     with_state = lambda state: sizes.join(state.withColumnRenamed("source", "_s"), F.col("source").eqNullSafe(F.col("_s"))).drop("_s")
@@ -87,7 +87,7 @@ def balance(sizes: DataFrame, targets: DataFrame, cap: float) -> DataFrame:
                 low.alias("low"), high.alias("high"), done.alias("done"),
             ),
             "mix-tilts",
-        )
+        )
         if state.where(~F.col("done")).isEmpty():
             break
     return with_state(state).select("source", "size", "n", "target", rate.alias("rate"))

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import bpe, mixing, quality, secret_scan, sharding, simhash, syncmers, topk, toxicity, urlfilter
+from marketlake.llm import blocks, bpe, centroids, curves, hard_negatives, mixing, quality, secret_scan, sharding, simhash, syncmers, topk, toxicity, urlfilter
 from marketlake.llm.tables import small_batches, with_next
 
 MIX_WEIGHTS = (5, 2, 1)  # of the sources in code point order, repeating
@@ -18,6 +18,11 @@ MIX_SHARE, MIX_CAP = 1.5, 2
 SHARDS = 40
 TOP = 10
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+NEIGHBOURS = 20
+POSITIVES, NEGATIVES = 5, 10  # for each anchor, and for each of its positives
+NEGATIVE_LOW, NEGATIVE_HIGH = 30, 90  # percent of the positive's score
+GRID = 256  # steps between whole numbers, for exact scores and distances
+CLUSTERS, CLUSTER_WIDTH, CLUSTER_ROUNDS = 40, 64, 5
 SHARD_ROW_BYTES = 16  # that a row takes beside its text
 
 SIMHASH_WORDS, SIMHASH_BITS = 3, 2
@@ -157,3 +162,25 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = quality.fit(documents, _table(spark, folder, "labels").where(~held_out))
     scored = quality.score(documents, model)
     return scored.select("doc_id", held_out.alias("held_out"), F.col("quality").alias("score"), (F.col("quality") >= 0.5).cast("int").alias("keep"))
+
+
+def approximate_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """About twenty nearest vectors by inner product, for one vector in twenty."""
+    table = _table(spark, folder, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return curves.search(table, F.col("vec_id") % 20 == 0, NEIGHBOURS)
+
+
+def hard_negative_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of one vector in a hundred, with one label in seven moved on to make noisy labels."""
+    table = _table(spark, folder, "embeddings").where(blocks.finite(F.col("embedding")))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = table.select("vec_id", label.alias("label"), blocks.on_grid(F.col("embedding"), GRID).alias("vector"))
+    return hard_negatives.mine(rows, F.col("vec_id") % 100 == 0, POSITIVES, NEGATIVES, NEGATIVE_LOW, NEGATIVE_HIGH)
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Forty clusters of all vectors, with centroids drawn by a hash of the id."""
+    table = _table(spark, folder, "embeddings").where(blocks.finite(F.col("embedding")) & (F.size("embedding") == CLUSTER_WIDTH))
+    rows = table.select("vec_id", blocks.on_grid(F.col("embedding"), GRID).alias("vector"))
+    drawn = F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")).cast("binary"), 256)
+    return centroids.cluster(rows, CLUSTERS, CLUSTER_ROUNDS, drawn).drop("vector")

@@ -113,7 +113,7 @@ def search(vectors: DataFrame, queries: Column, k: int) -> DataFrame:
     sized = vectors.where("vec_id is not null and vector is not null").select(
         "vec_id", "vector", F.size("vector").alias("width"), queries.alias("asks"),
         F.floor(F.log2(F.greatest(length, F.lit(1.0))) * STEPS_PER_OCTAVE).cast("int").alias("bucket"),
-    )
+    )
     sized = keep(sized, "vectors")
     # One row for each bucket: no more than doublings of the length times STEPS_PER_OCTAVE, for each width.
     sizes = sized.groupBy("width", "bucket").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
