@@ -77,7 +77,7 @@ def companies_over_spans(monthly: DataFrame, spans: tuple[int, ...] = SPANS) ->
     spread = both.withColumn("nb_mois", F.explode(F.array(*map(F.lit, spans)))).select(
         "profil", "nb_mois", "entreprises",
         F.explode(F.transform(F.sequence(F.lit(0), F.col("nb_mois") - 1), lambda i: F.date_format(F.add_months(first, i), "yyyy_MM"))).alias("month_key"),
-    )
+    )
     asked = both.select(F.col("profil").alias("_profil"), F.col("month_key").alias("_month"))
     due = F.col("profil").eqNullSafe(F.col("_profil")) & (F.col("month_key") == F.col("_month"))
     return (
@@ -136,7 +136,7 @@ def match_names(accounts: DataFrame, register: DataFrame) -> DataFrame:
     # For every length and place that the register's third may have, the text that stands there.
     probes = F.flatten(F.transform(shifts, lambda d: F.flatten(F.transform(_thirds(F.col("_typed"), length + d), lambda t: F.transform(
         shifts, lambda s: key(length + d, t["part"], F.substring(F.col("_typed"), F.greatest(t["at"] + s, F.lit(1)), t["size"]))
-    )))))
+    )))))
     asked = names.withColumn("_key", F.explode(F.array_distinct(F.when(is_long, probes).otherwise(few(F.col("_typed"), F.col("_edits"))))))
     size = F.char_length("_known")
     thirds = F.transform(_thirds(F.col("_known"), size), lambda t: key(size, t["part"], F.substring(F.col("_known"), t["at"], t["size"])))

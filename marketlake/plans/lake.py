@@ -69,7 +69,7 @@ def write_silver(
         F.count(F.lit(1)).alias("nb_offres"),
         F.count_if(F.col("profil_normalise") == F.lit(config.DEFAULT_PROFILE)).alias("nb_autre_it"),
         F.count_if("salaire_connu").alias("nb_salaire_connu"),
-    )
+    )
     write = V.write_partitions if by_month else lambda *args: [V.write(*args)]
     postings = write(silver, lake_root, POSTINGS, run)
     metrics = V.write(spark.createDataFrame([coverage.get]), lake_root, "run_metrics", run)

@@ -67,7 +67,7 @@ def region_cube(silver: DataFrame, villes: DataFrame, aliases: DataFrame) -> Dat
     rows = placed.select(
         "region", F.col("ville_fusionnee").alias("ville"), F.col("profil_normalise").alias("profil"),
         "entreprise", C.is_remote("teletravail").alias("remote"), "salaire_connu", "salaire_median_mad",
-    )
+    )
     r, v, p = (F.col(c) for c in ("region", "ville", "profil"))
     level = F.when(F.grouping("ville") == 0, "ville").when(F.grouping("region") == 0, "region").otherwise("pays")
     return (
@@ -105,7 +105,7 @@ def open_postings(silver: DataFrame) -> DataFrame:
     periods = silver.select(
         F.col("profil_normalise").alias("profil"), "id_offre", "entreprise",
         C.iso_date("date_publication").alias("debut"), C.iso_date("date_expiration").alias("fin"),
-    ).where("debut <= fin")
+    ).where("debut <= fin")
     companies = _open_by_day(periods, "entreprise", "nb_entreprises")
     postings = _open_by_day(periods.withColumn("id", F.concat(F.lit("#"), "id_offre")), "id", "nb_offres")
     return postings.join(companies, ["jour", "profil"], "left").select("jour", "profil", "nb_offres", F.coalesce("nb_entreprises", F.lit(0)).alias("nb_entreprises"))

@@ -72,7 +72,7 @@ def _last(log: DataFrame):
     last = log.agg(
         F.max("publication").alias("publication"), F.max_by("version", "publication").alias("current"),
         F.max_by("lot", "publication").alias("lot"), F.max("version").alias("highest"),
-    ).first()
+    ).first()
     return last if last.publication is not None else None
 
 
