@@ -10,6 +10,7 @@ forms count too.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections import Counter
 from collections.abc import Iterator
@@ -31,6 +32,14 @@ MAX_WORDS = 100_000  # words, or stems, that a worker holds at a time
 SHORTEST, LONGEST = 3, 8  # letters of a stem; a whole shorter word ends with a space
 
 
+_RUNS = re.compile(r"(.)\1+", re.S)
+
+
+def single(word: str) -> str:
+    """The word with every run of one letter shortened to a single one."""
+    return _RUNS.sub(r"\1", word)
+
+
 def units(word: str) -> list[str]:
     """The stems a word offers: its beginnings, and the word itself closed by a space."""
     return [word[:n] for n in range(SHORTEST, min(LONGEST, len(word)) + 1)] + [word + " "]
@@ -43,11 +52,20 @@ class Lexicon:
     stems: dict[str, float]
     weights: list[float] = field(default_factory=lambda: [-4.0, 2.0, 0.0, 0.0])
 
+    def __post_init__(self):
+        self._starts = {s[:SHORTEST] for s in self.stems}
+        self._singles = {single(s.rstrip()) for s in self.stems}
+        self._lengths = sorted({len(s) for s in self._singles})
+
     def weigh(self, word: str) -> float:
         """Log-ratio of a restored word, 0 for most; a reading of several words adds up."""
-        return sum(
-            next((self.stems[u] for u in reversed(units(w)) if u in self.stems), 0.0) for w in word.split()
-        )
+        known = [w for w in word.split() if (w + " ")[:SHORTEST] in self._starts]
+        return sum(next((self.stems[u] for u in reversed(units(w)) if u in self.stems), 0.0) for w in known)
+
+    def may_hide(self, letters: str) -> bool:
+        """Whether a word of letters only could carry weight if some of its doubled letters were single."""
+        short = single(letters)
+        return any(short[:n] in self._singles for n in self._lengths)
 
     def score(self, features: np.ndarray) -> np.ndarray:
         """Probabilities of (evidence, words) rows."""
@@ -110,9 +128,15 @@ class Scorer:
         self._known: dict[str, float] = {}
 
     def reading(self, word: str) -> str:
-        """The word as written if that carries weight, and else restored."""
+        """The word as written if that carries weight, and else restored.
+
+        Decoding changes a word of letters only by dropping doubled letters; if
+        no stem can come of that, the word is not decoded.
+        """
         plain = self.restorer.plain(word)
-        return plain if self.lexicon.weigh(plain) else self.restorer.word(word)
+        if self.lexicon.weigh(plain) or (plain.isalpha() and not self.lexicon.may_hide(plain)):
+            return plain
+        return self.restorer.word(word)
 
     def evidence(self, text: str | None) -> tuple[float, int, list[str]]:
         """(summed log-ratios, number of words, restored words that carry weight)."""
