@@ -27,7 +27,7 @@ class Tournament:
     """Normals and thresholds of the planes between all pairs of centroids."""
 
     def __init__(self, centroids: list[list[int]]):
-        self.centroids = np.array(centroids, np.int64)
+        self.centroids = np.array(centroids, np.int64) if centroids else np.empty((0, 0), np.int64)
         squares = (self.centroids**2).sum(1)
         # Of a pair (a, b), b is nearer if the product with the normal exceeds the threshold.
         self.normals = 2 * (self.centroids[None] - self.centroids[:, None])

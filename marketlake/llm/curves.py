@@ -85,32 +85,45 @@ def _placed(rows: DataFrame, longest: float, queries: bool, codes: bool) -> Data
                 keys, ranks = planes.place(vectors, longest, np.full(len(part), queries))
                 wanted = ranks < VISITED if queries else np.ones_like(ranks, bool)
                 at, curve = np.nonzero(wanted)
-                found = {"row": part.row.to_numpy()[at], "width": width, "curve": curve, "at": keys[at, curve]}
+                found = {"row": part["row"].to_numpy()[at], "width": width, "curve": curve, "at": keys[at, curve]}
                 if codes:
                     step = np.abs(vectors).max(1) / 127
                     levels = np.rint(vectors / step[:, None]).astype(np.int8)
                     whole = np.array([v.tobytes() for v in levels], object)
-                    found |= {"step": step[at], "code": whole[at]}
+                    found |= {"vec_id": part.vec_id.to_numpy()[at], "step": step[at], "code": whole[at]}
                 yield pd.DataFrame(found)
 
-    schema = "row long, width int, curve int, at long" + (", step double, code binary" if codes else "")
-    return rows.select("row", "vector").mapInPandas(run, schema)
+    schema = "row long, width int, curve int, at long" + (", vec_id long, step double, code binary" if codes else "")
+    return rows.select("row", "vec_id", "vector").mapInPandas(run, schema)
 
 
 def _scores(k: int):
-    """The k best candidates of a block for each of its queries, by rounded components."""
+    """The k best candidates of a block for each of its queries, by rounded components; ties go to smaller ids."""
+
+    def best_of(near: np.ndarray) -> np.ndarray:
+        if near.shape[1] <= k:
+            return np.broadcast_to(np.arange(near.shape[1]), near.shape)
+        best = np.argpartition(-near, k - 1, axis=1)[:, :k]
+        least = np.take_along_axis(near, best, 1).min(1)
+        # Equal vectors may be many. Candidates come in order of their ids, which a stable sort keeps.
+        tied = np.flatnonzero((near >= least[:, None]).sum(1) > k)
+        best[tied] = np.argsort(-near[tied], axis=1, kind="stable")[:, :k]
+        return best
 
     def run(asked: pd.DataFrame, offered: pd.DataFrame) -> pd.DataFrame:
         read = lambda codes: np.frombuffer(b"".join(codes), np.int8).reshape(len(codes), -1).astype(np.float32)
         if asked.empty or offered.empty:
-            return pd.DataFrame({"query": [], "row": [], "near": []}, dtype="int64")
+            return pd.DataFrame({"query": [], "row": [], "vec_id": [], "near": []}, dtype="int64")
+        offered = offered.sort_values(["vec_id", "row"])
         candidates, ids, steps, parts = read(offered.code), offered["row"].to_numpy(), offered.step.to_numpy(), []
         for i in range(0, len(asked), 512):
             part = asked[i : i + 512]
             near = (read(part.code) @ candidates.T) * steps * part.step.to_numpy()[:, None]
-            near[part.row.to_numpy()[:, None] == ids] = -np.inf
-            best = np.argpartition(-near, min(k, near.shape[1]) - 1, axis=1)[:, :k]
-            parts.append(pd.DataFrame({"query": np.repeat(part.row.to_numpy(), best.shape[1]), "row": ids[best].ravel(), "near": np.take_along_axis(near, best, 1).ravel()}))
+            near[part["row"].to_numpy()[:, None] == ids] = -np.inf
+            best = best_of(near)
+            asker = np.repeat(part["row"].to_numpy(), best.shape[1])
+            names, scores = offered.vec_id.to_numpy()[best], np.take_along_axis(near, best, 1)
+            parts.append(pd.DataFrame({"query": asker, "row": ids[best].ravel(), "vec_id": names.ravel(), "near": scores.ravel()}))
         found = pd.concat(parts)
         return found[found.near > -np.inf]
 
@@ -162,11 +175,11 @@ def search(vectors: DataFrame, queries: Column, k: int) -> DataFrame:
     block = [*own, "part", "lot"]
     asked = asked.withColumn("part", spread("parts")).withColumn("lot", deal("lots"))
     offered = offered.withColumn("lot", spread("lots")).withColumn("part", deal("parts"))
-    sent = ["row", "step", "code", *block]
-    near = blocks.compare(asked.select(*sent), offered.select(*sent), block, _scores(REVIEWED * k), "query long, row long, near double")
+    sent = ["row", "vec_id", "step", "code", *block]
+    near = blocks.compare(asked.select(*sent), offered.select(*sent), block, _scores(REVIEWED * k), "query long, row long, vec_id long, near double")
 
-    merged = near.groupBy("query", "row").agg(F.max("near").alias("near"))
-    best = merged.withColumn("n", F.row_number().over(Window.partitionBy("query").orderBy(F.desc("near"), "row"))).where(F.col("n") <= REVIEWED * k)
+    merged = near.groupBy("query", "row", "vec_id").agg(F.max("near").alias("near"))
+    best = merged.withColumn("n", F.row_number().over(Window.partitionBy("query").orderBy(F.desc("near"), "vec_id", "row"))).where(F.col("n") <= REVIEWED * k)
     pairs = keep(best.select("query", "row"), "nearest-found")
     asker = asking.select(F.col("row").alias("query"), F.col("vec_id").alias("query_id"), F.col("vector").alias("asked"))
     full = pairs.join(rows.select("row", "vec_id", "vector"), "row").join(asker, "query")

@@ -5,7 +5,8 @@ follows links (a trusted host links to good ones) and distrust follows them
 backwards (who links to a bad host is suspect): two personalised PageRanks over
 one table of host edges. A host is blocked if its distrust exceeds its trust.
 Edges are the absolute links in the pages, and those between a host and the
-domain above it, which one owner runs.
+domain above it, which one owner runs. Names under which anyone can register,
+such as co.uk, and numeric addresses have no common owner and link nothing.
 """
 
 from __future__ import annotations
@@ -20,6 +21,9 @@ TOLERANCE = 1e-6  # share of all trust and distrust that may still be moving at
 STEPS = 6  # between two looks at what is moving
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 _LINK = r"""(?i)href\s*=\s*["']?\s*(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s<>]+)"""
+# Names under a country's code that are open to the public; a caller can pass a full list instead.
+PUBLIC_SUFFIX = r"^(ac|co|com|edu|gob|gouv|gov|net|or|org)\.[a-z]{2}$"
+_ADDRESS = r"^[0-9.]+(:[0-9]*)?$|^\["
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -46,19 +50,22 @@ def longest_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("string"))
 
 
-def host_edges(pages: DataFrame) -> DataFrame:
-    """(src, dst, links) between different hosts, from ``pages`` (host, html)."""
+def host_edges(pages: DataFrame, public_suffix: str = PUBLIC_SUFFIX) -> DataFrame:
+    """(src, dst, links) between different hosts, from ``pages`` (host, html).
+
+    Hosts are not linked with a domain that matches ``public_suffix``.
+    """
     linked = pages.select(
         F.col("host").alias("src"),
         F.explode(F.array_distinct(F.regexp_extract_all("html", F.lit(_LINK), F.lit(1)))).alias("dst"),
     ).withColumn("dst", F.translate("dst", _UPPER, _LOWER))
     links = linked.where("src != '' and src != dst").groupBy("src", "dst").agg(F.count("*").alias("links"))
-    names = pages.select("host").where("host != ''").distinct()
+    names = pages.select("host").where((F.col("host") != "") & ~F.col("host").rlike(_ADDRESS)).distinct()
     # Each host with the one above it, up to the domain of two labels.
     parts = F.split("host", r"\.")
     above = F.transform(F.sequence(F.lit(1), F.greatest(F.size(parts) - 1, F.lit(1))), lambda i: F.array_join(F.slice(parts, i, F.size(parts)), "."))
     chain = names.select(above.alias("up")).select(F.explode(F.arrays_zip(F.col("up").alias("low"), F.expr("slice(up, 2, size(up))").alias("high"))).alias("e"))
-    owned = chain.select(F.col("e.low").alias("src"), F.col("e.high").alias("dst")).where("dst is not null").distinct()
+    owned = chain.select(F.col("e.low").alias("src"), F.col("e.high").alias("dst")).where(~F.col("dst").rlike(public_suffix)).distinct()
     both = owned.unionByName(owned.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).withColumn("links", F.lit(1).cast("long"))
     return links.unionByName(both).groupBy("src", "dst").agg(F.sum("links").alias("links"))
 

@@ -179,6 +179,13 @@ def test_url_rules_and_links(spark):
     assert found[4].trust > 0 and found[3].distrust > 0
 
 
+def test_hosts_of_different_owners_are_not_linked(spark):
+    urls = ["http://spam.co.uk/", "http://school.co.uk/", "http://10.0.0.1/", "http://99.0.0.1/", "http://shop.spam.co.uk/"]
+    pages = spark.createDataFrame([(i, u, "") for i, u in enumerate(urls)], "page_id long, url string, html string")
+    found = {r.host: r.verdict for r in urlfilter.judge(pages, {"spam.co.uk/": "block", "10.0.0.1/": "block"}).collect()}
+    assert found == {"spam.co.uk": "block", "shop.spam.co.uk": "block", "school.co.uk": "allow", "10.0.0.1": "block", "99.0.0.1": "allow"}
+
+
 def test_trust_settles_and_reaches_far_hosts(spark):
     chain = [(f"h{i}", f"h{i + 1}", 1) for i in range(30)] + [("h3", "h1", 2), ("h5", "h9", 1)]
     edges = spark.createDataFrame(chain, "src string, dst string, links long")
