@@ -21,36 +21,37 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return toxicity.score(docs, model, name="_toxicity").where("_toxicity.score < 0.5").drop("_toxicity")
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of the smallest id in each group of near-duplicates.
+def _with_row(docs: DataFrame) -> tuple[DataFrame, str]:
+    """A stored copy with a column that tells rows apart, and that column's name; ids may be null or repeated."""
+    name = "_row"
+    while name in docs.columns:
+        name += "_"
+    return keep(docs.withColumn(name, F.monotonically_increasing_id()), "documents"), name
+
 
-    Documents without an id stay. If an id is repeated, one of its rows stays.
-    """
-    groups = keep(simhash.near_duplicates(docs, queries.SIMHASH_WORDS, queries.SIMHASH_BITS), "groups")
-    kept = docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
-    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    if repeated.isEmpty():
-        return kept
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
-    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once)
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the first row of each group of near-duplicates, whatever the ids."""
+    rows, row = _with_row(docs)
+    groups = simhash.near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"), queries.SIMHASH_WORDS, queries.SIMHASH_BITS)
+    copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias(row))
+    return rows.join(copies, row, "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets in the texts by a mark."""
-    return secret_scan.mask(docs).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    """Replace secrets in the texts by a mark; a column n_chars follows."""
+    masked = secret_scan.mask(docs)
+    if "n_chars" not in docs.columns:
+        return masked
+    return masked.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that sources reach their target shares.
-
-    Rows without an id, or with a repeated one, get as many copies as the most
-    frequent of them.
-    """
-    sized = docs.select("doc_id", "source", mixing.count_words(F.col("text")).alias("size"))
+    """Repeat or leave out documents so that sources reach their target shares."""
+    rows, row = _with_row(docs)
+    sized = rows.select(F.col(row).alias("doc_id"), "source", mixing.count_words(F.col("text")).alias("size"))
     plan = mixing.mix(sized, queries.mix_weight, queries.MIX_SHARE, queries.MIX_CAP)
-    copies = plan.groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    joined = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
-    return joined.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies")))).select(docs.columns)
+    taken = plan.where("copies > 0").select(F.col("doc_id").alias(row), F.array_repeat(F.lit(0), F.col("copies").cast("int")).alias(f"{row}s"))
+    return rows.join(taken, row).withColumn(f"{row}s", F.explode(f"{row}s")).select(docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
