@@ -214,7 +214,7 @@ def small_runs(found: Iterable[Part]) -> list[Part]:
     runs: dict[tuple, list[Part]] = {}
     for p in found:
         runs.setdefault((p.table_name, p.source_key, p.month_key), []).append(p)
-    return [p for own in runs.values() if len(own) >= MAX_RUNS for p in sorted(own, key=lambda p: p.nb_lignes)[: len(own) // 2]]
+    return [p for own in runs.values() if len(own) >= MAX_RUNS for p in sorted(own, key=lambda p: p.nb_lignes)[: (len(own) + 1) // 2]]
 
 
 def merge_small_runs(spark: SparkSession, lake_root: str, found: list[Part], table: str) -> list[Part]:
