@@ -603,6 +603,14 @@ def silver_upsert(spark: SparkSession, data_dir: str, lake_root: str | None = No
     return L.upsert_silver(spark, read_table(spark, data_dir, "flux"), ref, root)
 
 
+def withdraw_postings(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Fill a lake from the landed records, then remove the postings whose withdrawal was requested from all its tables."""
+    root = _lake(spark, "lake", lake_root)
+    ref = read_table(spark, data_dir, "referentiel")
+    L.start(spark, _postings(spark, data_dir), ref, root)
+    return L.withdraw(spark, read_table(spark, data_dir, "retraits"), ref, root)
+
+
 def market_report(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Build silver and gold, run every market analysis, write each result; return their row counts."""
     root = _lake(spark, "report", lake_root)

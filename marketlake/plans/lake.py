@@ -197,6 +197,45 @@ def upsert_silver(spark: SparkSession, flux: DataFrame, referentiel: DataFrame,
     return V.read(spark, lake_root, POSTINGS, [merged])
 
 
+def withdraw(spark: SparkSession, requests: DataFrame, referentiel: DataFrame, lake_root: str) -> DataFrame:
+    """Remove postings from every table of the lake on request, in one version.
+
+    A row of ``requests`` (id_offre, demande_le) withdraws what was received
+    under that id until then; later receipts stay. Requests without an id or a
+    time, and those for unknown ids, withdraw nothing. Bronze partitions without
+    such postings keep their files; silver is written again as a whole, so the
+    next incremental refresh derives it in full. Returns table_name, nb_avant
+    and nb_apres, the rows of each table before and after. Earlier versions
+    still hold the postings until their folders are deleted.
+    """
+    before, run = V.parts(spark, lake_root), V.new_run()
+    known = requests.where("id_offre is not null and demande_le is not null")
+    asked = B.store_records(known.groupBy("id_offre").agg(F.max("demande_le").alias("jusqua")))
+    bronze, rewritten = B.withdraw(spark, lake_root, before, asked)
+    after = before
+    if rewritten:
+        silver = _withdraw_silver(spark, asked, referentiel, lake_root, before, run)
+        changed = [*bronze, *silver, *write_gold(spark, lake_root, silver, run)]
+        V.publish(spark, lake_root, changed)
+        after = changed
+    old, new = V.count_rows(before), V.count_rows(after)
+    rows = [(name, old[name], new[name]) for name in (B.BRONZE, *DERIVED_TABLES)]
+    return spark.createDataFrame(rows, "table_name string, nb_avant long, nb_apres long")
+
+
+def _withdraw_silver(
+    spark: SparkSession, asked: DataFrame, referentiel: DataFrame, lake_root: str, before: list[V.Part], run: str
+) -> list[V.Part]:
+    """Silver without the withdrawn postings; the skills of asked ids are tagged again, as skill rows hold no receipt time."""
+    old = V.read(spark, lake_root, POSTINGS, before).select(*SV.SILVER_COLUMNS)
+    gone = (old.id_offre == asked.id_offre) & (old.recu_le <= asked.jusqua)
+    postings = V.write(old.join(asked, gone, "left_anti"), lake_root, POSTINGS, run)
+    stored = V.read(spark, lake_root, POSTINGS, [postings], keyed=True)
+    again = SV.extract_skills(stored.join(asked, "id_offre", "left_semi"), referentiel)
+    others = V.read(spark, lake_root, SKILLS, before).select(*SV.SKILL_COLUMNS).join(asked, "id_offre", "left_anti")
+    return [postings, V.write(others.unionByName(again), lake_root, SKILLS, run)]
+
+
 def register_views(spark: SparkSession, lake_root: str, version: int | None = None) -> list[str]:
     """Register the silver and gold tables of a version as temporary views for ad hoc SQL; returns their names."""
     found = V.parts(spark, lake_root, version)

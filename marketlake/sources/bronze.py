@@ -179,13 +179,52 @@ def stage(
     """
     run_time = run_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     old = [p for p in old if p.table_name == BRONZE]
-    run = V.new_run() + (ADDED if add else "")
+    new = _write_run(spark, records, lake_root, V.new_run() + (ADDED if add else ""), run_time)
+    added = old if add else [p for p in old if p.run.endswith(ADDED)]
+    return added + V.with_replaced([p for p in old if p not in added], new), new
+
+
+def _write_run(spark: SparkSession, records: DataFrame, lake_root: str, run: str, run_time: dt.datetime) -> list[V.Part]:
+    """Write records and their manifest to the folders of a run; returns the partitions written."""
     V.write(manifest(records, run_time), lake_root, MANIFEST, run)
     counts = spark.read.parquet(V.run_path(lake_root, MANIFEST, run)).groupBy(*PARTITION_COLS).agg(F.sum("nb_offres"))
-    new = [V.Part(BRONZE, run, *row) for row in counts.collect()]
     write_bronze(records, V.run_path(lake_root, BRONZE, run))
-    added = old if add else [p for p in old if p.run.endswith(ADDED)]
-    return added + V.with_replaced([p for p in old if p not in added], new), new
+    return [V.Part(BRONZE, run, *row) for row in counts.collect()]
+
+
+def _lines(spark: SparkSession, lake_root: str, found: list[V.Part], *more: Column | str) -> DataFrame:
+    """Bronze lines as text with their origin file and keys, and further columns."""
+    keys = [F.coalesce(F.col(k), F.lit("")).alias(k) for k in PARTITION_COLS]
+    origin = F.get_json_object("value", "$.fichier_source").alias("fichier_source")
+    return _stored(spark, lake_root, found, _LINES).select("value", origin, *keys, *more)
+
+
+def withdraw(spark: SparkSession, lake_root: str, found: list[V.Part], asked: DataFrame) -> tuple[list[V.Part], list[V.Part]]:
+    """Leave out postings received up to the time that ``asked`` (id_offre, jusqua) names for their id.
+
+    Only partitions that hold such postings are written again, their other
+    lines as they were. Returns the partitions of the new bronze and those that
+    they replace; nothing is published.
+    """
+    bronze = [p for p in found if p.table_name == BRONZE]
+    filled = [p for p in bronze if p.nb_lignes]
+    if not filled:
+        return bronze, []
+    record = F.from_json("value", "recu_le timestamp_ntz, offre struct<id_offre string>", JSON_OPTIONS).alias("r")
+    gone = (F.col("r.offre.id_offre") == F.col("id_offre")) & (F.col("r.recu_le") <= F.col("jusqua"))
+    held = _lines(spark, lake_root, filled, record, "run").join(asked, gone, "left_semi")
+    touched = {tuple(row) for row in held.select("run", *PARTITION_COLS).distinct().collect()}
+    rewritten = [p for p in filled if (p.run, p.source_key, p.month_key) in touched]
+    new: list[V.Part] = []
+    for added in (False, True):
+        own = [p for p in rewritten if p.run.endswith(ADDED) == added]
+        if own:
+            run = V.new_run() + (ADDED if added else "")
+            left = store_records(_lines(spark, lake_root, own, record).join(asked, gone, "left_anti").drop("r"))
+            written = _write_run(spark, left, lake_root, run, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+            emptied = {p[2:4] for p in own} - {p[2:4] for p in written}
+            new += written + [V.Part(BRONZE, run, *keys, 0) for keys in sorted(emptied)]
+    return [p for p in bronze if p not in rewritten] + new, rewritten
 
 
 def merge_small_runs(spark: SparkSession, lake_root: str, found: list[V.Part]) -> list[V.Part]:
@@ -193,10 +232,7 @@ def merge_small_runs(spark: SparkSession, lake_root: str, found: list[V.Part]) -
     small = V.small_runs(p for p in found if p.table_name == BRONZE and p.run.endswith(ADDED))
     if not small:
         return found
-    lines = _stored(spark, lake_root, small, _LINES)
-    origin = F.get_json_object("value", "$.fichier_source").alias("fichier_source")
-    keys = [F.coalesce(F.col(k), F.lit("")).alias(k) for k in PARTITION_COLS]
-    _, merged = stage(spark, store_records(lines.select("value", origin, *keys)), lake_root, [], add=True)
+    _, merged = stage(spark, store_records(_lines(spark, lake_root, small)), lake_root, [], add=True)
     return [p for p in found if p not in small] + merged
 
 

@@ -19,7 +19,7 @@ from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -138,10 +138,16 @@ def history(spark: SparkSession, lake_root: str) -> DataFrame:
 
 def table_rows(spark: SparkSession, found: Iterable[Part], names: Iterable[str]) -> DataFrame:
     """(table_name, nb_lignes) of the named tables, in their order, as counted when they were written."""
+    rows = count_rows(found)
+    return spark.createDataFrame([(n, rows[n]) for n in names], "table_name string, nb_lignes long")
+
+
+def count_rows(found: Iterable[Part]) -> Counter[str]:
+    """Rows of each table, as counted when they were written."""
     rows = Counter()
     for p in found:
         rows[p.table_name] += p.nb_lignes
-    return spark.createDataFrame([(n, rows[n]) for n in names], "table_name string, nb_lignes long")
+    return rows
 
 
 def paths(lake_root: str, found: Iterable[Part], table: str) -> list[str]:
@@ -182,11 +188,10 @@ def only(stored: DataFrame, found: list[Part]) -> DataFrame:
 
 
 def write(df: DataFrame, lake_root: str, table: str, run: str) -> Part:
-    """Write a whole table to the run's folder, counting its rows on the way."""
-    counted = Observation()
+    """Write a whole table to the run's folder; its rows are counted from the files' footers."""
     path = run_path(lake_root, table, run)
-    df.observe(counted, F.count(F.lit(1)).alias("n")).write.option("compression", "snappy").parquet(path)
-    return Part(table, run, None, None, counted.get["n"])
+    df.write.option("compression", "snappy").parquet(path)
+    return Part(table, run, None, None, df.sparkSession.read.schema(df.schema).parquet(path).count())
 
 
 def write_partitions(df: DataFrame, lake_root: str, table: str, run: str) -> list[Part]:
