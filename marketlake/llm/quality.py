@@ -4,7 +4,8 @@ One view reads the text (signs, capitals, repetition, word lengths), the other
 the page's metadata (source, language, length, layout). Each is a logistic
 regression. Over several rounds, each view labels the unlabelled documents it is
 surest of for the other. A last regression on labelled documents that neither
-trained on weighs the two views, which calibrates the final score.
+trained on weighs the two views, which calibrates the final score. All documents
+take part: Spark fits every regression over the whole table of views.
 """
 
 from __future__ import annotations
@@ -15,17 +16,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
-from marketlake.llm.tables import small_batches
+from marketlake.llm.tables import keep, small_batches
 
-MAX_LABELLED = 20_000
-MAX_UNLABELLED = 20_000
 ROUNDS = 5
-SURE = 0.98  # probability from which a view teaches the other
-TAUGHT = 0.1  # share of the unlabelled documents taught in a round at most
+SURE = 3.9  # log-odds from which a view teaches the other, a probability of 0.98
+TAUGHT = 0.1  # share of the unlabelled documents taught in a round, ties aside
+LEVELS = 20  # steps of the log-odds, to pick the surest documents
+FARTHEST = 15.0  # log-odds at most
+RIDGE, STEPS = 0.3, 40  # penalty and most iterations of a regression
 _SLOTS = 32  # places for sources and languages
 _CAPITALS = {ord(c): None for c in string.ascii_uppercase}
 _SIGNS = {ord(c): None for c in "!|#$%&*<>{}[]~^=+@\\_"}
@@ -39,7 +43,6 @@ def text_view(text: str | None) -> list[float]:
     signs = size - len(text.translate(_SIGNS)) if text else 0
     capitals = size - len(text.translate(_CAPITALS)) if text else 0
     return [
-        1.0,
         min(signs / size * 20, 3),
         min(capitals / size * 10, 5),
         len(set(words)) / many,
@@ -55,64 +58,24 @@ def page_view(source: str | None, lang: str | None, size: float, lines: float) -
     slots = [0.0] * _SLOTS
     for name in (f"s{source}", f"l{lang}"):
         slots[xxh32_intdigest(name) % _SLOTS] += 1
-    return [1.0, np.log1p(size) / 10, np.log1p(lines) / 5, np.log1p(size / max(lines, 1)) / 10, *slots]
+    return [np.log1p(size) / 10, np.log1p(lines) / 5, np.log1p(size / max(lines, 1)) / 10, *slots]
 
 
-def _fit(x: np.ndarray, y: np.ndarray, ridge: float = 0.3, steps: int = 25) -> np.ndarray:
-    w = np.zeros(x.shape[1])
-    for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        bend = (x * (p * (1 - p))[:, None]).T @ x + ridge * np.eye(len(w))
-        step = np.linalg.solve(bend, x.T @ (y - p) - ridge * w)
-        w += step
-        if np.abs(step).max() < 1e-6:
-            break
-    return w
-
-
-def _chance(x: np.ndarray, w: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+def _margin(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return np.clip(weights[0] + values @ weights[1:], -FARTHEST, FARTHEST)
 
 
 @dataclass
 class Model:
-    """Weights of both views and of their combination."""
+    """Weights of both views and of their combination, each with its constant first."""
 
     views: tuple[np.ndarray, np.ndarray]
     joint: np.ndarray
 
     def score(self, text: np.ndarray, page: np.ndarray) -> np.ndarray:
         """Probability of good quality."""
-        return _chance(_joined(text, page, self.views), self.joint)
-
-
-def _joined(text: np.ndarray, page: np.ndarray, views: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    return np.column_stack([np.ones(len(text)), np.clip(text @ views[0], -15, 15), np.clip(page @ views[1], -15, 15)])
-
-
-def co_train(labelled: tuple[np.ndarray, np.ndarray, np.ndarray], pool: tuple[np.ndarray, np.ndarray]) -> Model:
-    """Fit on ``labelled`` (text view, page view, label) and a pool of unlabelled views."""
-    text, page, label = labelled
-    aside = np.arange(len(label)) % 4 == 0  # for the combination
-    own = [(v[~aside], label[~aside]) for v in (text, page)]
-    given = [np.full(len(pool[0]), np.nan), np.full(len(pool[0]), np.nan)]  # labels taught to each view
-    for _ in range(ROUNDS):
-        views = []
-        for v in (0, 1):
-            has = ~np.isnan(given[v])
-            views.append(_fit(np.vstack([own[v][0], pool[v][has]]), np.concatenate([own[v][1], given[v][has]])))
-        taught = 0
-        for v in (0, 1):
-            chance = _chance(pool[v], views[v])
-            sure = np.maximum(chance, 1 - chance)
-            new = np.flatnonzero((sure >= SURE) & np.isnan(given[1 - v]))
-            new = new[np.argsort(-sure[new], kind="stable")][: int(TAUGHT * len(chance)) + 1]
-            given[1 - v][new] = (chance[new] >= 0.5).astype(float)
-            taught += len(new)
-        if not taught:
-            break
-    views = tuple(views)
-    return Model(views, _fit(_joined(text[aside], page[aside], views), label[aside]))
+        both = np.column_stack([_margin(text, self.views[0]), _margin(page, self.views[1])])
+        return 1 / (1 + np.exp(-_margin(both, self.joint)))
 
 
 def _views(text: Column, source: Column, lang: Column) -> Column:
@@ -127,24 +90,72 @@ def _views(text: Column, source: Column, lang: Column) -> Column:
     return made(text, source, lang)
 
 
-def fit(documents: DataFrame, labels: DataFrame, labelled: int = MAX_LABELLED, unlabelled: int = MAX_UNLABELLED) -> Model:
-    """Learn from ``documents`` (doc_id, text, source, lang) and ``labels`` (doc_id, quality 0 or 1).
+def _learn(rows: DataFrame, values: Column, label: str, width: int) -> np.ndarray:
+    """Weights of a logistic regression on the rows that have a label; zeros if none has."""
+    known = rows.where(F.col(label).isNotNull()).select(array_to_vector(values).alias("features"), F.col(label).alias("label"))
+    many = known.count()
+    if not many:
+        return np.zeros(width + 1)
+    model = LogisticRegression(regParam=RIDGE / many, standardization=False, maxIter=STEPS, tol=1e-5).fit(known)
+    return np.array([model.intercept, *model.coefficients.toArray()])
+
+
+def _log_odds(view: str, weights: np.ndarray) -> Column:
+    product = F.zip_with(view, F.array(*map(F.lit, weights[1:].tolist())), lambda x, w: x * w)
+    odds = F.aggregate(product, F.lit(float(weights[0])), lambda total, x: total + x)
+    return F.greatest(F.least(odds, F.lit(FARTHEST)), F.lit(-FARTHEST))
+
+
+def _least_sure(new: dict[int, int], most: float) -> int:
+    """The lowest level of sureness that is taught: about ``most`` rows lie there or above, and one level at least."""
+    levels = sorted(new, reverse=True)
+    above = np.cumsum([new[n] for n in levels])
+    return levels[max(int(np.searchsorted(above, most, side="right")) - 1, 0)]
+
+
+def co_train(rows: DataFrame) -> Model:
+    """Fit on stored ``rows``: both views, ``label`` (null if unknown) and ``aside``, the rows kept for the combination."""
+    widths = {"text": len(text_view("")), "page": len(page_view(None, None, 0, 0))}
+    other = {"text": "page", "page": "text"}
+    own = F.when(~F.col("aside"), F.col("label"))
+    taught = rows.withColumns({f"for_{v}": own for v in widths})  # what each view learns from
+    share = TAUGHT * rows.where("label is null").count()
+    for turn in range(ROUNDS):
+        weights = {v: _learn(taught, F.col(v), f"for_{v}", n) for v, n in widths.items()}
+        if turn == ROUNDS - 1:
+            break
+        judged = taught.withColumns({f"odds_{v}": _log_odds(v, w) for v, w in weights.items()})
+        level = {v: F.floor(F.abs(f"odds_{v}") * LEVELS).cast("int") for v in widths}
+        new = {v: F.col("label").isNull() & F.col(f"for_{other[v]}").isNull() & (F.abs(f"odds_{v}") >= SURE) for v in widths}
+        # One row for each view and level of sureness.
+        counts = judged.select(F.explode(F.array(*(F.when(new[v], F.struct(F.lit(v).alias("view"), level[v].alias("level"))) for v in widths))).alias("n"))
+        found: dict[str, dict[int, int]] = {v: {} for v in widths}
+        for r in counts.where("n is not null").groupBy("n.view", "n.level").count().collect():
+            found[r.view][r.level] = r["count"]
+        if not any(found.values()):
+            break
+        teach = {
+            f"for_{other[v]}": F.when(new[v] & (level[v] >= _least_sure(found[v], share)), (F.col(f"odds_{v}") >= 0).cast("double")).otherwise(F.col(f"for_{other[v]}"))
+            for v in widths
+            if found[v]
+        }
+        taught = keep(judged.withColumns(teach).select(taught.columns), "taught")
+    odds = F.array(*(_log_odds(v, w) for v, w in weights.items()))
+    return Model(tuple(weights.values()), _learn(rows.where("aside"), odds, "label", 2))
+
+
+def fit(documents: DataFrame, labels: DataFrame) -> Model:
+    """Learn from all ``documents`` (doc_id, text, source, lang) and ``labels`` (doc_id, quality 0 or 1).
 
-    About ``labelled`` and ``unlabelled`` documents, picked by a hash of their
-    id, reach the driver as a few dozen numbers each. Null labels are left out.
+    Null labels count as unknown, and documents without an id have none. Without
+    any labels all scores are 0.5. Only weights and counts reach the driver.
     """
     small_batches(documents.sparkSession)
     known = labels.where("quality in (0, 1)").select("doc_id", F.col("quality").cast("double").alias("label"))
-    sizes = known.count(), max(documents.count(), 1)
-    draw = lambda most, total: F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int((1 << 20) * min(1.0, most / max(total, 1)))
-    picked = known.where(draw(labelled, sizes[0]))
-    views = _views(F.col("text"), F.col("source"), F.col("lang")).alias("v")
-    rows = documents.join(F.broadcast(picked), "doc_id").select(views, "label", "doc_id").orderBy("doc_id").select("v.text", "v.page", "label").toPandas()
-    rest = documents.where(draw(unlabelled, sizes[1])).join(known, "doc_id", "left_anti").select(views, "doc_id").orderBy("doc_id").select("v.text", "v.page").toPandas()
-    stack = lambda column, width: np.array(column.tolist(), float).reshape(-1, width)
-    widths = len(text_view("")), len(page_view(None, None, 0, 0))
-    both = lambda t: (stack(t.text, widths[0]), stack(t.page, widths[1]))
-    return co_train((*both(rows), rows.label.to_numpy(float)), both(rest))
+    views = documents.select("doc_id", _views(F.col("text"), F.col("source"), F.col("lang")).alias("v"))
+    aside = F.col("label").isNotNull() & (F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0)
+    rows = views.join(known, "doc_id", "left").select("v.text", "v.page", "label", aside.alias("aside"))
+    return co_train(keep(rows, "quality-views"))
 
 
 def score(documents: DataFrame, model: Model, name: str = "quality") -> DataFrame:

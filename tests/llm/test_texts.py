@@ -198,3 +198,18 @@ def test_quality_on_held_out_rows(spark):
     assert np.mean([(r.quality >= 0.5) == r.label for r in held]) > 0.97
     odd = spark.createDataFrame([(1, None, None, None)], "doc_id long, text string, source string, lang string")
     assert 0 <= quality.score(odd, model).first().quality <= 1
+
+
+def test_quality_without_labels_or_with_one_class(spark):
+    rows = [(i, t, "news", "en", 1) for i, t in enumerate(_texts(random.Random(2), 20, False))] + [(None, None, None, None, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, quality int")
+    blank = quality.fit(table, table.where("quality = 0").select("doc_id", "quality"))
+    assert {r.score for r in quality.score(table, blank, "score").collect()} == {0.5}
+    good = quality.fit(table, table.where("doc_id < 10").select("doc_id", "quality"))
+    assert all(r.score > 0.99 for r in quality.score(table, good, "score").collect())
+    assert quality.score(table.limit(0), quality.fit(table.limit(0), table.select("doc_id", "quality")), "score").count() == 0
+
+
+def test_surest_levels_stay_near_the_share():
+    assert quality._least_sure({90: 5, 80: 10, 70: 100}, 20) == 80
+    assert quality._least_sure({90: 50, 80: 10}, 20) == 90
