@@ -57,10 +57,11 @@ def with_next(table: DataFrame, key: str, columns: list[str], prefix: str = "nex
 
     Rows are dealt out once, by ranges of the key. The first row of a range is
     also sent to the range before, so no row has to look beyond its own. Keys
-    are unique numbers; a lone row is its own next, and rows without a key are
-    left out.
+    are numbers, unique but for null; a lone row is its own next. Rows without a
+    key have no place in the order: they stay, each as its own next.
     """
     spark = table.sparkSession
+    lone = table.where(F.col(key).isNull()).withColumns({prefix + c: F.col(c) for c in columns})
     table = table.where(F.col(key).isNotNull())
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2)
     shares = [i / parts for i in range(1, parts)]
@@ -71,7 +72,7 @@ def with_next(table: DataFrame, key: str, columns: list[str], prefix: str = "nex
     # One key for each range: as many as the shuffle has partitions.
     firsts = {r._part: r.first for r in placed.groupBy("_part").agg(F.min(key).alias("first")).collect()}
     if not firsts:
-        return table.withColumns({prefix + c: F.col(c) for c in columns})
+        return lone
     order = sorted(firsts)
     before = {firsts[p]: order[i - 1] for i, p in enumerate(order)}
     pairs = F.create_map(*(F.lit(x) for pair in before.items() for x in pair))
@@ -81,4 +82,4 @@ def with_next(table: DataFrame, key: str, columns: list[str], prefix: str = "nex
     sent = placed.withColumn("_to", F.explode(F.when(is_first, F.array(own, ends)).otherwise(F.array(own))))
     within = Window.partitionBy("_to.part").orderBy("_to.guest", key)
     found = sent.select("*", *(F.lead(c).over(within).alias(prefix + c) for c in columns))
-    return found.where("not _to.guest").drop("_to", "_part")
+    return found.where("not _to.guest").drop("_to", "_part").unionByName(lone)

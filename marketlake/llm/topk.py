@@ -11,6 +11,7 @@ then computed in full, so no result is missed.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -107,14 +108,18 @@ def search(vectors: DataFrame, queries: Column, k: int) -> DataFrame:
     ``vectors`` has vec_id and an array of whole numbers ``vector``; ``queries``
     tells which rows are queries. Products and lengths must stay below 2 ** 63.
     Null vectors and ids take no part; vectors of different dimensions are not
-    compared. Ties go to the smaller id, repeated rows count each.
+    compared. Ties go to the smaller id. Ids tell rows apart: a query has no
+    result with its own id.
+
+    Every query group is sent to each block that may hold results under that
+    block's own key, so the work spreads over blocks even if all vectors are alike.
     """
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x))
     sized = vectors.where("vec_id is not null and vector is not null").select(
         "vec_id", "vector", F.size("vector").alias("width"), queries.alias("asks"),
         F.floor(F.log2(F.greatest(length, F.lit(1.0))) * STEPS_PER_OCTAVE).cast("int").alias("bucket"),
     )
-    sized = keep(sized, "vectors")
+    sized = keep(sized.withColumn("length", length), "vectors")
     # One row for each bucket: no more than doublings of the length times STEPS_PER_OCTAVE, for each width.
     sizes = sized.groupBy("width", "bucket").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     blocks = keep(
@@ -125,25 +130,37 @@ def search(vectors: DataFrame, queries: Column, k: int) -> DataFrame:
         "vector-blocks",
     )
 
+    asked = sized.where("asks").select("vec_id", "vector", "width", "length")
+    parts = max(math.ceil(asked.count() / QUERIES), 1)
+
     def groups(asked: DataFrame) -> DataFrame:
-        many = F.ceil(F.lit(asked.count() / QUERIES))
+        # The shortest candidate that could reach the least score of any query of the group.
+        needed = F.min(F.col("least") / F.greatest("length", F.lit(1.0))).alias("needed")
         return (
-            asked.groupBy("width", F.pmod(F.xxhash64("vec_id"), F.greatest(many, F.lit(1))).alias("part"))
-            .agg(F.collect_list(F.struct("vec_id", "vector", "least")).alias("rows"))
+            asked.groupBy("width", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).alias("part"))
+            .agg(F.collect_list(F.struct("vec_id", "vector", "least")).alias("rows"), needed)
             .select(
-                "width", F.col("rows.vec_id").alias("query_ids"), F.col("rows.vector").alias("queries"), F.col("rows.least").alias("least")
+                "width", "part", "needed",
+                F.col("rows.vec_id").alias("query_ids"), F.col("rows.vector").alias("queries"), F.col("rows.least").alias("least"),
             )
         )
 
-    asked = sized.where("asks").select("vec_id", "vector", "width")
     lowest = F.lit(-(1 << 62))
     longest = blocks.groupBy("width").agg(F.max(F.struct("bucket", F.size("ids").alias("n"), "block")).alias("top"))
     top = blocks.join(longest, "width").where("bucket = top.bucket and block = top.block").drop("top")
-    first = keep(_search(groups(asked.withColumn("least", lowest)).join(top, "width"), k), "first-results")
+    top = top.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
+    first = keep(_search(groups(asked.withColumn("least", lowest)).join(top, ["width", "part"]), k), "first-results")
     reached = first.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).alias("reached"))
     known = asked.join(reached, F.col("vec_id") == F.col("query_id"), "left").select(
-        "vec_id", "vector", "width", F.coalesce("reached", lowest).alias("least")
+        "vec_id", "vector", "width", "length", F.coalesce("reached", lowest).alias("least")
     )
     rest = blocks.join(longest, "width").where("bucket != top.bucket or block != top.block").drop("top")
-    found = _search(groups(keep(known, "queries")).join(rest, "width"), k).unionByName(first)
+    longest_in = F.pow(F.lit(2.0), (F.col("bucket") + 1) / STEPS_PER_OCTAVE) * (1 + 1e-9)
+    sent = (
+        groups(keep(known, "queries"))
+        .join(F.broadcast(sizes), "width")
+        .where(F.col("needed") <= longest_in)
+        .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks").cast("long") - 1)))
+    )
+    found = _search(sent.join(rest, ["width", "bucket", "block"]), k).unionByName(first)
     return _best(found, k).select("query_id", "rank", "vec_id", "score")

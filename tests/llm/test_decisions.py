@@ -23,8 +23,9 @@ def test_with_next_follows_the_key_and_wraps(spark):
     rows = spark.createDataFrame([(k, f"t{k}") for k in keys] + [(None, "no key")], "k long, text string")
     found = {r.k: r.next_text for r in with_next(rows, "k", ["text"]).collect()}
     order = sorted(keys)
-    assert found == {k: f"t{n}" for k, n in zip(order, order[1:] + order[:1])}
+    assert found == {k: f"t{n}" for k, n in zip(order, order[1:] + order[:1])} | {None: "no key"}
     assert [r.next_text for r in with_next(rows.where(f"k = {keys[0]}"), "k", ["text"]).collect()] == [f"t{keys[0]}"]
+    assert [r.next_text for r in with_next(rows.where("k is null"), "k", ["text"]).collect()] == ["no key"]
 
 
 def _mixed(spark, rows, **more):
@@ -90,7 +91,9 @@ def test_shards_keep_groups_whole_and_slots_gapless(spark):
 
 
 @pytest.mark.parametrize("spread", [1, 4])
-def test_topk_equals_a_full_search(spark, spread):
+def test_topk_equals_a_full_search(spark, monkeypatch, spread):
+    monkeypatch.setattr(topk, "BLOCK", 50)  # several blocks and query groups
+    monkeypatch.setattr(topk, "QUERIES", 7)
     rng = np.random.default_rng(spread)
     vectors = (rng.normal(size=(400, 8)) * 1000 * rng.uniform(1, spread, (400, 1)) ** 3).astype(int)
     vectors[50:60] = vectors[0]  # ties
