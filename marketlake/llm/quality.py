@@ -31,24 +31,24 @@ LEVELS = 20  # steps of the log-odds, to pick the surest documents
 FARTHEST = 15.0  # log-odds at most
 RIDGE, STEPS = 0.3, 40  # penalty and most iterations of a regression
 _SLOTS = 32  # places for sources and languages
-_CAPITALS = {ord(c): None for c in string.ascii_uppercase}
-_SIGNS = {ord(c): None for c in "!|#$%&*<>{}[]~^=+@\\_"}
+_CAPITALS = string.ascii_uppercase.encode()
+_SIGNS = b"!|#$%&*<>{}[]~^=+@\\_"
 
 
 def text_view(text: str | None) -> list[float]:
     """What the text itself shows; a null text counts as empty."""
     text = text or ""
-    words = text.split()
-    size, many = max(len(text), 1), max(len(words), 1)
-    signs = size - len(text.translate(_SIGNS)) if text else 0
-    capitals = size - len(text.translate(_CAPITALS)) if text else 0
+    words, stored = text.split(), text.encode()
+    size, many, different = max(len(text), 1), max(len(words), 1), len(set(words))
+    # These signs and letters are one byte each, and no byte of another character.
+    signs, capitals = (len(stored) - len(stored.translate(None, these)) for these in (_SIGNS, _CAPITALS))
     return [
         min(signs / size * 20, 3),
         min(capitals / size * 10, 5),
-        len(set(words)) / many,
+        different / many,
         np.log(many) / 10,
-        len(set(words)) / many * np.log(many) / 10,
-        min(sum(map(len, words)) / many / 5, 5),
+        different / many * np.log(many) / 10,
+        min(len("".join(words)) / many / 5, 5),
         min((text.count(".") + text.count(",")) / many * 5, 3),
     ]
 
