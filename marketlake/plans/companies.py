@@ -146,7 +146,8 @@ def match_names(accounts: DataFrame, register: DataFrame) -> DataFrame:
 
     distance = F.levenshtein("_typed", "_known").cast("long")
     best = (
-        asked.join(offered, "_key")
+        # A name makes hundreds of keys, which Spark's size estimate leaves out: it would broadcast them all.
+        asked.join(offered.hint("merge"), "_key")
         .where(F.abs(F.char_length("_typed") - F.char_length("_known")) <= F.col("_edits"))
         .withColumn("distance", distance)
         .where("distance <= _edits")
