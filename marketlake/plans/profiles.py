@@ -1,9 +1,10 @@
 """Suggest a job profile for postings whose title says nothing.
 
 A naive Bayes classifier learns the words of descriptions and skill lists from
-postings that the title rules do classify. It needs one pass over the data and
-keeps one weight for each profile and hashed word, whatever the number of
-postings. About a fifth of the ids is kept out to measure it.
+postings that the title rules do classify. The texts are read once: learning
+and suggesting both use the stored numbers of their words. The model keeps one
+weight for each profile and hashed word, whatever the number of postings. About
+a fifth of the ids is kept out to measure it.
 """
 
 from __future__ import annotations
@@ -24,18 +25,31 @@ HELD_OUT_IN = 5  # one id in this many is kept out of learning
 
 
 def words(df: DataFrame) -> Column:
-    """Distinct lower-case words of the description and the skill list; empty without either."""
+    """Lower-case words of the description and the skill list; empty without either."""
     text = F.lower(F.concat_ws(" ", "description", "competences_brut"))
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(r"(?U)[\w+#.]+"), 0))
+    # Cutting at the characters between words is faster than extracting the words; only the ends can be empty.
+    return F.array_remove(F.split(text, r"(?U)[^\w+#.]+"), "")
 
 
-def fit(silver: DataFrame) -> PipelineModel:
-    """Learn from silver postings with a profile; fails if there are none."""
-    learned = silver.where(is_learned()).select("profil_normalise", words(silver).alias("mots"))
+def word_vectors(silver: DataFrame) -> DataFrame:
+    """Every posting with the hashed words of its texts: id_offre, profil_normalise, appris, _mots.
+
+    ``fit`` and ``suggest`` read it several times, so it should be stored; they
+    accept silver postings too, whose texts they then cut on each pass.
+    """
+    if "_mots" in silver.columns:
+        return silver
+    texts = silver.select("id_offre", "profil_normalise", words(silver).alias("mots"))
+    hashed = HashingTF(inputCol="mots", outputCol="_mots", numFeatures=WORD_BUCKETS, binary=True).transform(texts)
+    return hashed.select("id_offre", "profil_normalise", is_learned().alias("appris"), "_mots")
+
+
+def fit(postings: DataFrame) -> PipelineModel:
+    """Learn from the postings with a profile; fails if there are none."""
+    learned = word_vectors(postings).where("appris").select("profil_normalise", "_mots")
     names = StringIndexer(inputCol="profil_normalise", outputCol="_label", stringOrderType="alphabetAsc").fit(learned)
     steps = [
         names,
-        HashingTF(inputCol="mots", outputCol="_mots", numFeatures=WORD_BUCKETS, binary=True),
         NaiveBayes(
             featuresCol="_mots", labelCol="_label", predictionCol="_guess", probabilityCol="_odds", rawPredictionCol="_raw", smoothing=SMOOTHING
         ),
@@ -50,11 +64,10 @@ def is_learned() -> Column:
     return (F.col("profil_normalise") != config.DEFAULT_PROFILE) & ~kept_out
 
 
-def suggest(silver: DataFrame, model: PipelineModel) -> DataFrame:
+def suggest(postings: DataFrame, model: PipelineModel) -> DataFrame:
     """A profile for every posting: id_offre, profil_normalise, appris, profil_suggere, confiance."""
     scorer = PipelineModel(model.stages[1:])
-    texts = silver.select("id_offre", "profil_normalise", is_learned().alias("appris"), words(silver).alias("mots"))
-    return scorer.transform(texts).select(
+    return scorer.transform(word_vectors(postings)).select(
         "id_offre", "profil_normalise", "appris", "profil_suggere", F.array_max(vector_to_array("_odds")).alias("confiance")
     )
 
